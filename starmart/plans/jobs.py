@@ -1,10 +1,9 @@
 """Runnable jobs: each takes a Spark session and the folder of source extracts.
 
 These are the entry points a scheduler or the command line calls. Report jobs
-build the star lazily from the extracts and run one report on it; Catalyst
-prunes every column and join the report does not need. Production runs that
-serve many reports should publish the star once with :func:`star_refresh`
-and read it back with :func:`starmart.sources.star_store.read_star`.
+read the published star of the extracts (refreshing it first when the
+extracts have no published snapshot yet) and run one report on it; Catalyst
+prunes every stored column the report does not need.
 """
 
 from __future__ import annotations
@@ -15,17 +14,68 @@ from pyspark.sql import functions as F
 from starmart.operators.latest import latest_rows
 from starmart.plans import reports as R
 from starmart.plans.orders import current_orders
-from starmart.plans.star import Star, build_star
-from starmart.sources.tables import read_source, read_sources
+from starmart.plans.refresh import published, refresh, row_counts
+from starmart.plans.star import Star
+from starmart.sources.tables import read_source
 
 
 def report_star(spark: SparkSession, source_dir: str) -> Star:
-    """The star, built lazily from the extracts for reporting.
+    """The published star of these extracts, refreshed first when there is none.
 
-    Reports only count lines, so the fact carries ``line_id`` as its line key
-    and skips numbering lines.
+    Reports read the stored snapshot, so a session running many reports pays
+    for the star build once.
     """
-    return build_star(read_sources(spark, source_dir), line_keys=False).star
+    return published(spark, source_dir).star(spark)
+
+
+def star_refresh(spark: SparkSession, source_dir: str, load_ts: str | None = None,
+                 warehouse: str | None = None) -> DataFrame:
+    """Full refresh into a new published snapshot; rows per star table."""
+    return row_counts(spark, refresh(spark, source_dir, load_ts, warehouse))
+
+
+def _stored(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
+    return published(spark, source_dir).table(spark, table)
+
+
+def load_dim_supplier(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The supplier dimension as the refresh stores it."""
+    return _stored(spark, source_dir, "dim_supplier")
+
+
+def load_dim_product(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The product dimension as the refresh stores it."""
+    return _stored(spark, source_dir, "dim_product")
+
+
+def load_dim_customer(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The customer dimension as the refresh stores it."""
+    return _stored(spark, source_dir, "dim_customer")
+
+
+def load_dim_employee(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The employee dimension as the refresh stores it."""
+    return _stored(spark, source_dir, "dim_employee")
+
+
+def load_dim_shipper(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The shipper dimension as the refresh stores it."""
+    return _stored(spark, source_dir, "dim_shipper")
+
+
+def load_dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The calendar as the refresh stores it."""
+    return _stored(spark, source_dir, "dim_date")
+
+
+def load_fact_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The order-line fact as the refresh stores it."""
+    return _stored(spark, source_dir, "fact_order_lines")
+
+
+def load_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every source row the load left out, with each reason."""
+    return _stored(spark, source_dir, "rejects").distinct()
 
 
 def latest_stock(stock_counts: DataFrame) -> DataFrame:
