@@ -45,10 +45,12 @@ def _audit(load_ts: Column) -> list[Column]:
     return [load_ts.alias("created_at"), load_ts.alias("updated_at")]
 
 
-def map_supplier(suppliers: DataFrame) -> DataFrame:
-    """Supplier extract rows renamed to dimension columns (no key, no audit)."""
+def map_supplier(suppliers: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Supplier extract rows renamed to dimension columns (no key, no audit);
+    ``keep`` names extra columns to carry along unchanged."""
     id_col = "supplier_id" if "supplier_id" in suppliers.columns else "id"
     return suppliers.select(
+        *keep,
         F.col(id_col).alias("supplier_id"),
         F.col("company").alias("company_name"),
         full_name("first_name", "last_name").alias("contact_name"),
@@ -62,8 +64,8 @@ def map_supplier(suppliers: DataFrame) -> DataFrame:
     )
 
 
-def checked_suppliers(suppliers: DataFrame) -> DataFrame:
-    mapped = map_supplier(suppliers)
+def checked_suppliers(suppliers: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    mapped = map_supplier(suppliers, keep)
     return mapped.withColumn(REASONS, reason_list(DIM_SUPPLIER))
 
 
