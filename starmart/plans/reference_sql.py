@@ -489,3 +489,208 @@ SELECT product_id, reorder_level, counts, breaches,
        first_breach_at, last_breach_at, stockouts
 FROM agg
 """
+
+LINE_AMOUNTS_SQL = """
+WITH l AS (SELECT DISTINCT line_id, quantity, unit_price, discount FROM order_details)
+SELECT line_id,
+       CAST(CAST(unit_price AS DECIMAL(18,2)) * quantity AS DECIMAL(22,2)) AS gross_amount,
+       CAST(round(CAST(unit_price AS DECIMAL(18,2)) * quantity
+                  * (1 - CAST(discount AS DECIMAL(5,4))), 2) AS DECIMAL(22,2)) AS net_amount
+FROM l
+"""
+
+ASSIGN_SURROGATE_KEYS_SQL = """
+SELECT id AS order_id, CAST(row_number() OVER (ORDER BY id) AS BIGINT) AS order_key
+FROM (SELECT DISTINCT id FROM order_headers)
+"""
+
+DUPLICATE_SOURCE_ROWS_SQL = " UNION ALL ".join(
+    f"""SELECT '{t}' AS table_name, CAST(sum(n) AS BIGINT) AS rows, count(*) AS distinct_rows,
+       CAST(sum(n) - count(*) AS BIGINT) AS repeated_rows, CAST(max(n) AS BIGINT) AS max_copies
+FROM (SELECT *, count(*) AS n FROM {t} GROUP BY ALL)"""
+    for t in ("suppliers", "products", "customers", "employees", "shippers", "order_headers",
+              "order_details", "stock_counts", "product_changes", "supplier_changes"))
+
+CHECK_UNIQUE_KEYS_SQL = " UNION ALL ".join(
+    f"""SELECT '{t}' AS table_name, CAST({k} AS BIGINT) AS key_value, count(*) AS row_count,
+       count(DISTINCT t) AS distinct_rows
+FROM {t} AS t GROUP BY {k} HAVING count(*) > 1"""
+    for t, k in (("suppliers", "id"), ("products", "id"), ("customers", "id"),
+                 ("employees", "id"), ("shippers", "id"), ("order_headers", "id"),
+                 ("order_details", "line_id")))
+
+CHECK_NOT_NULL_SQL = _with("""
+c AS (SELECT DISTINCT * FROM customers), l AS (SELECT DISTINCT * FROM order_details)
+SELECT 'suppliers' AS table_name, 'company' AS column_name, count(*) FILTER (WHERE company IS NULL) AS null_rows FROM suppliers
+UNION ALL SELECT 'products', 'product_name', count(*) FILTER (WHERE product_name IS NULL) FROM products
+UNION ALL SELECT 'customers', 'company', count(*) FILTER (WHERE company IS NULL) FROM c
+UNION ALL SELECT 'employees', 'full_name', count(*) FILTER (WHERE first_name IS NULL OR last_name IS NULL) FROM employees
+UNION ALL SELECT 'shippers', 'company', count(*) FILTER (WHERE company IS NULL) FROM shippers
+UNION ALL SELECT 'order_headers', 'order_date', count(*) FILTER (WHERE order_date IS NULL) FROM cur_orders
+UNION ALL SELECT 'order_headers', 'customer_id', count(*) FILTER (WHERE customer_id IS NULL) FROM cur_orders
+UNION ALL SELECT 'order_headers', 'employee_id', count(*) FILTER (WHERE employee_id IS NULL) FROM cur_orders
+UNION ALL SELECT 'order_details', 'unit_price', count(*) FILTER (WHERE unit_price IS NULL) FROM l
+UNION ALL SELECT 'order_details', 'discount', count(*) FILTER (WHERE discount IS NULL) FROM l
+UNION ALL SELECT 'order_details', 'quantity', count(*) FILTER (WHERE quantity IS NULL) FROM l
+""")
+
+CALENDAR_INSERT_MISSING_SQL = _with("""
+old AS (SELECT * REPLACE (year AS fiscal_year, quarter AS fiscal_quarter) FROM dim_date
+        WHERE full_date < DATE '2021-01-01')
+SELECT * FROM old
+UNION ALL SELECT * FROM dim_date WHERE date_key NOT IN (SELECT date_key FROM old)
+""")
+
+STAR_ROUNDTRIP_SQL = _with("""
+r AS (SELECT 1)
+SELECT CAST(order_date_key // 10000 AS INTEGER) AS order_year, count(*) AS line_count,
+       CAST(sum(net_amount) AS DECIMAL(22,2)) AS net_total
+FROM fact GROUP BY 1
+""")
+
+STAR_REFRESH_SQL = _with("""
+r AS (SELECT 1)
+SELECT 'dim_supplier' AS table_name, count(*) AS row_count FROM dim_supplier
+UNION ALL SELECT 'dim_product', count(*) FROM dim_product
+UNION ALL SELECT 'dim_customer', count(*) FROM dim_customer
+UNION ALL SELECT 'dim_employee', count(*) FROM dim_employee
+UNION ALL SELECT 'dim_shipper', count(*) FROM dim_shipper
+UNION ALL SELECT 'dim_date', count(*) FROM dim_date
+UNION ALL SELECT 'fact_order_lines', count(*) FROM fact
+""")
+
+STREAM_SUPPLIER_SPEND_TOTALS_SQL = _with("""
+r AS (SELECT 1)
+SELECT supplier_key, CAST(sum(net_amount) AS DECIMAL(22,2)) AS total_net_spend,
+       count(DISTINCT order_id) AS order_count, count(*) AS line_item_count
+FROM fact GROUP BY supplier_key
+""")
+
+STREAM_DAILY_NET_SALES_SQL = _with("""
+r AS (SELECT 1)
+SELECT _order_day AS order_date, count(*) AS lines, count(DISTINCT order_id) AS orders,
+       CAST(sum(net_amount) AS DECIMAL(22,2)) AS net_sales
+FROM fact GROUP BY _order_day
+""")
+
+DAILY_OPEN_ORDERS_SQL = _with("""
+o AS (SELECT CAST(order_date AS DATE) AS od, CAST(shipped_date AS DATE) AS sd
+      FROM cur_orders WHERE order_date IS NOT NULL)
+SELECT d.full_date,
+       (SELECT count(*) FROM o WHERE o.od <= d.full_date
+          AND (o.sd IS NULL OR o.sd > d.full_date)) AS open_orders,
+       (SELECT count(*) FROM o WHERE o.od = d.full_date) AS opened,
+       (SELECT count(*) FROM o WHERE o.sd = d.full_date) AS shipped
+FROM dim_date d
+""")
+
+OPEN_ORDER_BACKLOG_SQL = _with("""
+la AS (SELECT line_id, order_id,
+              round(CAST(unit_price AS DECIMAL(18,2)) * quantity
+                    * (1 - CAST(discount AS DECIMAL(5,4))), 2) AS net
+       FROM src_lines),
+op AS (SELECT id, CAST(order_date AS DATE) AS od,
+              datediff('day', CAST(order_date AS DATE), DATE '2025-01-01') AS age
+       FROM cur_orders WHERE shipped_date IS NULL AND order_date IS NOT NULL),
+b AS (SELECT *, CASE WHEN age <= 7 THEN '0-7' WHEN age <= 30 THEN '8-30'
+                     WHEN age <= 90 THEN '31-90' ELSE '>90' END AS bucket FROM op)
+SELECT bucket, count(DISTINCT b.id) AS open_orders, count(la.line_id) AS lines,
+       CAST(coalesce(sum(la.net), 0) AS DECIMAL(22,2)) AS open_value,
+       min(od) AS oldest_order_date
+FROM b LEFT JOIN la ON la.order_id = b.id GROUP BY bucket
+""")
+
+LOAD_REJECTS_SQL = _with("""
+sr AS (
+  SELECT 'suppliers' AS source_table, supplier_id AS source_id, unnest([
+    CASE WHEN company_name IS NULL THEN 'null:company_name' END,
+    CASE WHEN length(company_name) > 100 THEN 'too_long:company_name' END,
+    CASE WHEN length(contact_name) > 100 THEN 'too_long:contact_name' END,
+    CASE WHEN length(contact_title) > 50 THEN 'too_long:contact_title' END,
+    CASE WHEN length(country) > 50 THEN 'too_long:country' END,
+    CASE WHEN length(region) > 50 THEN 'too_long:region' END,
+    CASE WHEN length(city) > 50 THEN 'too_long:city' END,
+    CASE WHEN length(phone) > 30 THEN 'too_long:phone' END,
+    CASE WHEN length(fax) > 30 THEN 'too_long:fax' END,
+    CASE WHEN length(home_page) > 255 THEN 'too_long:home_page' END]) AS reason
+  FROM sup_m),
+pr AS (
+  SELECT 'products', product_id, unnest([
+    CASE WHEN product_name IS NULL THEN 'null:product_name' END,
+    CASE WHEN length(product_name) > 100 THEN 'too_long:product_name' END,
+    CASE WHEN length(category_name) > 50 THEN 'too_long:category_name' END,
+    CASE WHEN length(quantity_per_unit) > 50 THEN 'too_long:quantity_per_unit' END,
+    CASE WHEN supplier_key IS NULL THEN 'no_supplier' END])
+  FROM prod_m),
+cr AS (
+  SELECT 'customers', id, unnest([
+    CASE WHEN company_name IS NULL THEN 'null:company_name' END,
+    CASE WHEN length(company_name) > 100 THEN 'too_long:company_name' END,
+    CASE WHEN length(contact_name) > 100 THEN 'too_long:contact_name' END,
+    CASE WHEN length(contact_title) > 50 THEN 'too_long:contact_title' END,
+    CASE WHEN length(country) > 50 THEN 'too_long:country' END,
+    CASE WHEN length(region) > 50 THEN 'too_long:region' END,
+    CASE WHEN length(city) > 50 THEN 'too_long:city' END,
+    CASE WHEN length(postal_code) > 20 THEN 'too_long:postal_code' END,
+    CASE WHEN length(phone) > 30 THEN 'too_long:phone' END,
+    CASE WHEN length(fax) > 30 THEN 'too_long:fax' END])
+  FROM cust_m),
+er AS (
+  SELECT 'employees', employee_id, unnest([
+    CASE WHEN full_name IS NULL THEN 'null:full_name' END,
+    CASE WHEN length(full_name) > 100 THEN 'too_long:full_name' END,
+    CASE WHEN length(title) > 50 THEN 'too_long:title' END,
+    CASE WHEN length(city) > 50 THEN 'too_long:city' END,
+    CASE WHEN length(country) > 50 THEN 'too_long:country' END])
+  FROM emp_m),
+shr AS (
+  SELECT 'shippers', id, unnest([
+    CASE WHEN company IS NULL THEN 'null:company_name' END,
+    CASE WHEN length(company) > 50 THEN 'too_long:company_name' END,
+    CASE WHEN length(business_phone) > 30 THEN 'too_long:phone' END])
+  FROM shippers),
+lr AS (
+  SELECT 'order_details', line_id, unnest([
+    CASE WHEN found_order IS NULL THEN 'unknown_order' END,
+    CASE WHEN found_order IS NOT NULL AND cal_key IS NULL THEN 'outside_calendar' END,
+    CASE WHEN found_order IS NOT NULL AND customer_key IS NULL THEN 'unknown_customer' END,
+    CASE WHEN found_order IS NOT NULL AND employee_key IS NULL THEN 'unknown_employee' END,
+    CASE WHEN product_key IS NULL THEN 'unknown_product' END,
+    CASE WHEN unit_price IS NULL THEN 'null:unit_price' END,
+    CASE WHEN discount IS NULL THEN 'null:discount' END,
+    CASE WHEN quantity NOT BETWEEN -32768 AND 32767 THEN 'out_of_range:quantity' END])
+  FROM line_checks),
+allr AS (SELECT * FROM sr UNION ALL SELECT * FROM pr UNION ALL SELECT * FROM cr
+         UNION ALL SELECT * FROM er UNION ALL SELECT * FROM shr UNION ALL SELECT * FROM lr)
+SELECT DISTINCT source_table, CAST(source_id AS BIGINT) AS source_id, reason
+FROM allr WHERE reason IS NOT NULL
+""")
+
+PARETO_SUPPLIERS_SQL = _with(f"""
+agg AS (SELECT supplier_key, sum(net_amount) AS spend FROM fact GROUP BY supplier_key),
+w AS (SELECT a.*, s.supplier_id, s.company_name,
+             row_number() OVER (ORDER BY spend DESC, supplier_key) AS rn,
+             sum(spend) OVER (ORDER BY spend DESC, supplier_key
+                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run,
+             sum(spend) OVER () AS total
+      FROM agg a JOIN dim_supplier s USING (supplier_key))
+SELECT CAST(rn AS INTEGER) AS rank, supplier_id, company_name AS supplier,
+       CAST(spend AS DECIMAL(22,2)) AS total_net_spend, {_pct('run', 'total')} AS running_pct
+FROM w WHERE total > 0 AND (run - spend) * 100 < 80 * total
+""")
+
+CUSTOMER_RFM_SCORES_SQL = _with("""
+agg AS (SELECT customer_key, count(DISTINCT order_id) AS oc, sum(net_amount) AS spend,
+               datediff('day', max(_order_day), (SELECT max(full_date) FROM dim_date)) AS rec
+        FROM fact GROUP BY customer_key),
+s AS (SELECT customer_key, count(*) OVER () AS n,
+             row_number() OVER (ORDER BY rec DESC, customer_key) - 1 AS pr,
+             row_number() OVER (ORDER BY oc, customer_key) - 1 AS pf,
+             row_number() OVER (ORDER BY spend, customer_key) - 1 AS pm
+      FROM agg),
+sc AS (SELECT customer_key, CAST(1 + (5 * pr) // n AS INTEGER) AS r_score,
+              CAST(1 + (5 * pf) // n AS INTEGER) AS f_score,
+              CAST(1 + (5 * pm) // n AS INTEGER) AS m_score FROM s)
+SELECT *, CAST(r_score AS VARCHAR) || CAST(f_score AS VARCHAR) || CAST(m_score AS VARCHAR) AS rfm
+FROM sc
+""")
