@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import tempfile
 import time
 import uuid
@@ -90,16 +91,28 @@ class _Fs:
 def work_root(spark: SparkSession) -> str:
     """The shared folder for working tables: the session's checkpoint folder.
 
-    On a cluster ``spark.checkpoint.dir`` names shared storage. When it is
-    unset (a local session) a private folder is created and set.
+    ``spark.checkpoint.dir`` must name storage that all executors share. Only
+    a session that runs in one process may leave it unset; a private folder is
+    then created and set.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="starmart-work-")
         spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` computed once into the shared folder, so that a lost executor
+    does not bring back the work before it."""
+    context = df.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(work_root(df.sparkSession))
+    return df.checkpoint()
+
+
 def default_warehouse(spark: SparkSession) -> str:
     return f"{work_root(spark)}/starmart-warehouse"
 
