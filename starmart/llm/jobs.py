@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm.bpe_codec import encode_decode
 from starmart.llm.line_dedup import drop_common_lines
+from starmart.llm.phrase_index import find_passages
 from starmart.llm.token_counts import token_counts
 from starmart.llm.tokenizer_file import tokenizer_path
 from starmart.sources.tables import source_path
@@ -52,3 +53,11 @@ def encoded(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     coded = encode_decode(docs, tokenizer_path("word_bpe_49k.json"))
     return coded.select("doc_id", (F.length("token_ids") / 4).cast("long").alias("n_tokens"),
                         "token_ids")
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of each document that repeat a ten-word passage of a benchmark item."""
+    found = find_passages(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"))
