@@ -6,17 +6,20 @@ returns the operator's result in short form: ids, counts and digests.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.bpe_codec import encode_decode
+from starmart.llm.language_id import identify_language, learn_profiles
 from starmart.llm.line_dedup import drop_common_lines
 from starmart.llm.phrase_index import find_passages
+from starmart.llm.quality import AttentionModel, score_quality, train_quality
 from starmart.llm.token_counts import token_counts
 from starmart.llm.tokenizer_file import tokenizer_path
 from starmart.sources.tables import source_path
 
 CONTEXT_TOKENS = 512
+GOOD_SCORE = 0.3
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -61,3 +64,30 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
                         (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def _share(parts: int) -> Column:
+    """A fixed part of the documents, 0 to ``parts`` - 1, by checksum of the id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted language per document, learned from two thirds of the documents."""
+    docs = _table(spark, folder, "documents")
+    profiles = learn_profiles(docs.where(_share(3) != 1))
+    held_out = F.coalesce(_share(3) == 1, F.lit(True)).alias("held_out")
+    return (identify_language(docs, *profiles)
+            .select("doc_id", held_out, "lang_pred", "score"))
+
+
+def _quality_model(docs: DataFrame, folder: str) -> AttentionModel:
+    labels = _table(docs.sparkSession, folder, "labels").where(_share(5) != 0)
+    return train_quality(docs, labels)
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score per document, learned from four fifths of the labels."""
+    docs = _table(spark, folder, "documents")
+    scores = score_quality(docs, _quality_model(docs, folder)).withColumnRenamed("key", "doc_id")
+    return scores.select("doc_id", F.coalesce(_share(5) == 0, F.lit(True)).alias("held_out"),
+                         "score", (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"))
