@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.bpe_codec import encode_decode
+from starmart.llm.jaccard_join import near_duplicate_groups
 from starmart.llm.language_id import identify_language, learn_profiles
 from starmart.llm.line_dedup import drop_common_lines
 from starmart.llm.phrase_index import find_passages
@@ -91,3 +92,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     scores = score_quality(docs, _quality_model(docs, folder)).withColumnRenamed("key", "doc_id")
     return scores.select("doc_id", F.coalesce(_share(5) == 0, F.lit(True)).alias("held_out"),
                          "score", (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share 90 in 100 of their three-word runs."""
+    return near_duplicate_groups(_table(spark, folder, "documents"))
