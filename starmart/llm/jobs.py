@@ -13,6 +13,7 @@ from starmart.llm.bpe_codec import encode_decode
 from starmart.llm.jaccard_join import near_duplicate_groups
 from starmart.llm.language_id import identify_language, learn_profiles
 from starmart.llm.line_dedup import drop_common_lines
+from starmart.llm.neighbours import nearest_neighbours
 from starmart.llm.phrase_index import find_passages
 from starmart.llm.quality import AttentionModel, score_quality, train_quality
 from starmart.llm.token_counts import token_counts
@@ -97,3 +98,8 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share 90 in 100 of their three-word runs."""
     return near_duplicate_groups(_table(spark, folder, "documents"))
+
+
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth embedding."""
+    return nearest_neighbours(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
