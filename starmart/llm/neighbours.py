@@ -45,6 +45,7 @@ class PrunedGraph:
         n = len(points)
         graph = cls(points, entry=int(np.argmin(((points - points.mean(axis=0))**2).sum(axis=1))))
         graph.edges = rng.integers(0, n, (n, DEGREE)).astype(np.int32)
+        graph.edges[:, DEGREE // 4:] = -1
         graph.edges[graph.edges == np.arange(n)[:, None]] = -1
         for relax in (1.0, RELAX):
             for batch in np.array_split(rng.permutation(n), -(-n // BATCH)):
@@ -96,6 +97,7 @@ class PrunedGraph:
         kept = np.full((len(owners), DEGREE), -1, np.int32)
         rows = np.arange(len(owners))
         vectors, norms = self.points[proposed], self.norms[proposed]
+        apart = norms[:, :, None] + norms[:, None] - 2 * (vectors @ vectors.transpose(0, 2, 1))
         left = far.copy()
         for place in range(DEGREE):
             pick = left.argmin(axis=1)
@@ -103,10 +105,7 @@ class PrunedGraph:
             if not live.any():
                 break
             kept[live, place] = proposed[rows, pick][live]
-            chosen = vectors[rows, pick]
-            apart = norms + norms[rows, pick][:, None] \
-                - 2 * np.matmul(vectors, chosen[:, :, None])[:, :, 0]
-            left[(relax * relax * apart <= far) & live[:, None]] = np.inf
+            left[relax * relax * apart[rows, pick] <= far] = np.inf
             left[rows, pick] = np.inf
         return kept
 
@@ -120,10 +119,14 @@ class PrunedGraph:
         incoming = np.full((len(owners), int(n.max(initial=0))), -1, np.int32)
         incoming[np.repeat(np.arange(len(owners)), n), np.arange(len(target)) - np.repeat(start, n)] \
             = source
-        for part in np.array_split(np.arange(len(owners)), -(-len(owners) // BATCH) or 1):
+        # Where all fit, they are added; only crowded points are pruned.
+        wanted = -np.sort(-np.concatenate([self.edges[owners], incoming], axis=1), axis=1)
+        wanted[:, 1:][wanted[:, 1:] == wanted[:, :-1]] = -1
+        crowded = (wanted >= 0).sum(axis=1) > DEGREE
+        self.edges[owners[~crowded]] = -np.sort(-wanted[~crowded], axis=1)[:, :DEGREE]
+        for part in np.array_split(np.flatnonzero(crowded), -(-int(crowded.sum()) // BATCH) or 1):
             if len(part):
-                wanted = np.concatenate([self.edges[owners[part]], incoming[part]], axis=1)
-                self.edges[owners[part]] = self.prune(owners[part], wanted, relax)
+                self.edges[owners[part]] = self.prune(owners[part], wanted[part], relax)
 
 
 def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
