@@ -6,6 +6,8 @@ returns the operator's result in short form: ids, counts and digests.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from starmart.llm.line_dedup import drop_common_lines
 from starmart.llm.neighbours import nearest_neighbours
 from starmart.llm.phrase_index import find_passages
 from starmart.llm.quality import AttentionModel, score_quality, train_quality
+from starmart.llm.surrogates import replace_personal_data
 from starmart.llm.token_counts import token_counts
 from starmart.llm.tokenizer_file import tokenizer_path
 from starmart.sources.tables import source_path
@@ -103,3 +106,9 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
 def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth embedding."""
     return nearest_neighbours(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def documents_with_surrogates(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents with surrogates for personal data and credentials."""
+    return replace_personal_data(_table(spark, folder, "documents"),
+                                 os.environ.get("SURROGATE_KEY", "change-me"))
