@@ -16,7 +16,10 @@ from starmart.sources.star_store import work_root
 from starmart.sources.tables import source_path
 
 STAGES = [
-    ("line dedup", jobs.without_common_lines),
+    ("quality", jobs.of_good_quality),
+    ("common lines", jobs.without_common_lines),
+    ("near duplicates", jobs.one_of_each_group),
+    ("benchmark passages", jobs.without_benchmark_passages),
     ("encoding", jobs.encoded),
 ]
 

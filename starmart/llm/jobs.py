@@ -8,13 +8,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.llm.bpe_codec import encode_decode
 from starmart.llm.jaccard_join import near_duplicate_groups
 from starmart.llm.language_id import identify_language, learn_profiles
 from starmart.llm.line_dedup import drop_common_lines
+from starmart.llm.lm_scoring import score_texts
 from starmart.llm.neighbours import nearest_neighbours
 from starmart.llm.phrase_index import find_passages
 from starmart.llm.quality import AttentionModel, score_quality, train_quality
@@ -51,18 +52,6 @@ def document_line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 
 
-def without_common_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without the lines that many of them share."""
-    return drop_common_lines(docs).select(*docs.columns)
-
-
-def encoded(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of every document, packed for training shards."""
-    coded = encode_decode(docs, tokenizer_path("word_bpe_49k.json"))
-    return coded.select("doc_id", (F.length("token_ids") / 4).cast("long").alias("n_tokens"),
-                        "token_ids")
-
-
 def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Words of each document that repeat a ten-word passage of a benchmark item."""
     found = find_passages(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
@@ -93,7 +82,8 @@ def _quality_model(docs: DataFrame, folder: str) -> AttentionModel:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score per document, learned from four fifths of the labels."""
     docs = _table(spark, folder, "documents")
-    scores = score_quality(docs, _quality_model(docs, folder)).withColumnRenamed("key", "doc_id")
+    scores = score_quality(docs, _quality_model(docs, folder), keep=["doc_id"]).withColumnRenamed(
+        "quality_score", "score")
     return scores.select("doc_id", F.coalesce(_share(5) == 0, F.lit(True)).alias("held_out"),
                          "score", (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"))
 
@@ -112,3 +102,52 @@ def documents_with_surrogates(spark: SparkSession, folder: str) -> DataFrame:
     """Documents with surrogates for personal data and credentials."""
     return replace_personal_data(_table(spark, folder, "documents"),
                                  os.environ.get("SURROGATE_KEY", "change-me"))
+
+
+def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of every document, learned from four fifths of them."""
+    return score_texts(_table(spark, folder, "documents"), _share(5) == 1,
+                       tokenizer_path("word_bpe_49k.json"))
+
+
+def of_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Documents that the quality model does not reject.
+
+    The model learns from all labels; documents with a NULL id are scored too.
+    """
+    model = train_quality(docs, _table(spark, folder, "labels"))
+    return score_quality(docs, model, keep=docs.columns).where(
+        F.col("quality_score") >= GOOD_SCORE).select(*docs.columns)
+
+
+def without_common_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Documents without the lines that many of them share."""
+    return drop_common_lines(docs).select(*docs.columns)
+
+
+def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """One document of each group of near duplicates: the one with the smallest id.
+
+    Near duplicates share 80 in 100 of their five-word runs. Of repeated rows one
+    stays; documents with a NULL id stay unless a group's other member has one.
+    """
+    groups = near_duplicate_groups(docs, width=5, percent=80)
+    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(
+        F.col("doc_id").alias("kept_id")).distinct()
+    again = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.lit(1)))
+    return (docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+            .withColumn("copy", again).where("copy = 1 or doc_id is null").select(*docs.columns))
+
+
+def without_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Documents that repeat no ten-word passage of a benchmark item."""
+    found = find_passages(docs, _table(spark, folder, "benchmark")).where("n_hit > 0")
+    leaked = found.select(F.col("doc_id").alias("leaked_id")).distinct()
+    return docs.join(leaked, F.col("doc_id").eqNullSafe(F.col("leaked_id")), "left_anti")
+
+
+def encoded(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Token ids of every document, packed for training shards."""
+    coded = encode_decode(docs, tokenizer_path("word_bpe_49k.json"))
+    return coded.select("doc_id", (F.length("token_ids") / 4).cast("long").alias("n_tokens"),
+                        "token_ids")

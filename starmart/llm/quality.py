@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 PASSAGE_CHARS = 600
 TEXTS_AT_ONCE = 256
@@ -198,22 +199,29 @@ def train_quality(docs: DataFrame, labels: DataFrame, per_label: int = 2500,
 
 
 def _score(model: AttentionModel):
+    """Adds the score to every row; the text is the last column but passes through too."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 part = batch.slice(start, TEXTS_AT_ONCE)
-                scores = model.predict([passage_features(t.as_py() or "") for t in part.column(1)])
+                texts = part.column(part.num_columns - 1)
+                scores = model.predict([passage_features(t.as_py() or "") for t in texts])
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(scores.astype(np.float64))], names=["key", "score"])
+                    [*part.columns[:-1], pa.array(scores.astype(np.float64))],
+                    names=[*part.schema.names[:-1], "quality_score"])
     return run
 
 
-def score_quality(docs: DataFrame, model: AttentionModel, id_col: str = "doc_id",
+def score_quality(docs: DataFrame, model: AttentionModel, keep: list[str],
                   text_col: str = "text") -> DataFrame:
-    """One row per row of ``docs``: key (its id) and score (0 to 1, higher is better).
+    """The columns ``keep`` of ``docs`` and quality_score (0 to 1, higher is better).
 
     Only the text is looked at. NULL and empty texts are scored as one empty
-    passage; NULL ids and repeated rows pass through.
+    passage; NULL ids and repeated rows pass through. A column of the name
+    quality_score is replaced.
     """
-    rows = docs.select(F.col(id_col).cast("long").alias("key"), F.col(text_col).alias("text"))
-    return rows.mapInArrow(_score(model), "key long, score double")
+    kept = [c for c in keep if c != "quality_score"]
+    rows = docs.select(*[F.col(f"`{c}`") for c in kept], F.col(text_col).alias("scored text"))
+    schema = StructType([*docs.select(*[F.col(f"`{c}`") for c in kept]).schema,
+                         StructField("quality_score", DoubleType())])
+    return rows.mapInArrow(_score(model), schema)
