@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from starmart.llm.components import connected_components
 from starmart.sources.star_store import checkpointed
 
-SPARE_BLOCKS = 1
 CHUNK_SETS = 2000
 CHUNK_TOKENS = 1024
 ROWS_OUT = 200_000
@@ -66,6 +65,11 @@ class Blocks:
         while self.tops[-1] < 1 << 40:
             self.tops.append(max(self.tops[-1] + 1, self.tops[-1] * 4 // 3))
         self.tops = np.array(self.tops)
+        # One block more than can differ, and as many again as may be empty.
+        apart = 2 * self.tops * (100 - percent) // (100 + percent)
+        empty = (apart + 1) * np.exp(-0.75 * self.tops / (apart + 1))
+        self.spare = np.ceil(1 + empty + 5 * np.sqrt(empty)).astype(int)
+        self.n = np.where(apart > 0, apart + 1 + self.spare, 0)
 
     def lists(self, found: np.ndarray) -> np.ndarray:
         """The index lists that a set belongs to.
@@ -79,15 +83,14 @@ class Blocks:
                                range(own, int(np.searchsorted(self.tops, largest)) + 1)])
 
     def _cut(self, found: np.ndarray, size_class: int) -> np.ndarray:
-        apart = int(2 * self.tops[size_class] * (100 - self.percent) // (100 + self.percent))
-        if not apart:
-            return np.empty(0, np.uint64)
-        n = apart + 1 + SPARE_BLOCKS
+        n, spare = int(self.n[size_class]), int(self.spare[size_class])
+        if not n:
+            return np.empty(0, np.uint64)  # only equal sets are similar
         block = ((found >> np.uint64(32)) * np.uint64(n)) >> np.uint64(32)
         starts = np.flatnonzero(np.r_[True, block[1:] != block[:-1]])
         content = np.add.reduceat(_mix(found), starts)
         block = block[starts]
-        if n - len(starts) > SPARE_BLOCKS:
+        if n - len(starts) > spare:
             # Similar sets may agree in empty blocks only.
             empty = np.setdiff1d(np.arange(n, dtype=np.uint64), block)
             block = np.r_[block, empty]
