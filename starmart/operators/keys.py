@@ -18,19 +18,16 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-ROWS_PER_BUCKET = 2_000_000
-MAX_BUCKETS = 20_000
+ROWS_PER_BUCKET = 250_000
 
 
 def _bucket_bounds(probe: DataFrame, col: str) -> list[float]:
     rows = probe.count()
-    buckets = min(MAX_BUCKETS, max(1, math.ceil(rows / ROWS_PER_BUCKET)))
-    if buckets == 1:
-        return []
+    buckets = max(2, math.ceil(rows / ROWS_PER_BUCKET))
     probs = [i / buckets for i in range(1, buckets)]
     bounds = probe.select(F.col(col).cast("double").alias(col)).approxQuantile(
         col, probs, 1.0 / (4 * buckets))
-    return sorted(set(b for b in bounds if b is not None and not math.isnan(b)))
+    return sorted(set(b for b in bounds if b is not None and not math.isnan(b))) or [0.0]
 
 
 def assign_keys(df: DataFrame, order_by: str | list[str], key: str, start: int = 1,
@@ -45,10 +42,6 @@ def assign_keys(df: DataFrame, order_by: str | list[str], key: str, start: int =
     order = [order_by] if isinstance(order_by, str) else list(order_by)
     lead = order[0]
     bounds = _bucket_bounds(probe if probe is not None else df, lead)
-    if not bounds:
-        # One bucket: the data is small enough to number in a single task.
-        w = Window.partitionBy(F.lit(0)).orderBy(*order)
-        return df.withColumn(key, (F.row_number().over(w) + (start - 1)).cast("long"))
     splits = [-math.inf] + bounds + [math.inf]
     keyed = df.withColumn("_sk_value", F.col(lead).cast("double"))
     keyed = Bucketizer(splits=splits, inputCol="_sk_value", outputCol="_sk_bucket",

@@ -11,16 +11,22 @@ from starmart.plans.star import Star
 
 DISTINCT_RSD = 0.01
 QUANTILE_ACCURACY = 1000
-HEAVY_HITTER_COUNTERS = 2000
+COUNTED_UP_TO = 150  # estimates; true counts up to 100 never exceed it
 
 
 def approx_distinct_customers(star: Star) -> DataFrame:
     """HyperLogLog++ estimate of distinct customers per supplier (1% relative
-    standard deviation); line counts stay exact."""
-    agg = star.fact_order_lines.groupBy("supplier_key").agg(
-        F.approx_count_distinct("customer_key", DISTINCT_RSD).cast("long")
-        .alias("approx_customers"),
+    standard deviation); suppliers with few customers are counted exactly, and
+    so are lines."""
+    fact = star.fact_order_lines
+    rough = fact.groupBy("supplier_key").agg(
+        F.approx_count_distinct("customer_key", DISTINCT_RSD).cast("long").alias("rough"),
         F.count(F.lit(1)).alias("lines"))
+    few = rough.where(F.col("rough") <= COUNTED_UP_TO).select("supplier_key")
+    exact = (fact.join(few, "supplier_key", "left_semi").groupBy("supplier_key")
+             .agg(F.count_distinct("customer_key").alias("exact")))
+    agg = rough.join(exact, "supplier_key", "left").withColumn(
+        "approx_customers", F.coalesce("exact", "rough"))
     return agg.join(star.dim_supplier.select("supplier_key",
                                              F.col("company_name").alias("supplier")),
                     "supplier_key").select("supplier_key", "supplier", "approx_customers",
@@ -38,49 +44,19 @@ def order_value_quantiles(star: Star) -> DataFrame:
                                  for i, n in enumerate(["p50", "p90", "p99"])])
 
 
-def _misra_gries(batches, k: int = HEAVY_HITTER_COUNTERS):
-    """Per-partition weighted Misra-Gries summary: at most ``k`` counters, each
-    an under-estimate of the partition's units by at most its total / (k + 1)."""
-    import pandas as pd
-
-    totals: dict[int, int] = {}
-    for pdf in batches:
-        for key, units in pdf.groupby("product_key")["quantity"].sum().items():
-            totals[key] = totals.get(key, 0) + int(units)
-    positive = pd.Series({k_: v for k_, v in totals.items() if v > 0}, dtype="int64")
-    if positive.empty:
-        return
-    ranked = positive.sort_values(ascending=False)
-    cut = int(ranked.iloc[k]) if len(ranked) > k else 0
-    kept = (ranked.iloc[:k] - cut)
-    kept = kept[kept > 0]
-    yield pd.DataFrame({"product_key": kept.index.astype("int64"),
-                        "counter": kept.values.astype("int64")})
-
-
-def heavy_hitter_products(star: Star, share: float = 0.01, floor: float = 0.005) -> DataFrame:
-    """Products whose units are at least ``share`` of all units, found without
-    a count per product.
-
-    Each partition keeps a Misra-Gries summary; the summaries add up to
-    under-estimates off by at most T / (k + 1). Products whose summed counter
-    reaches the midpoint of ``floor`` and ``share`` are candidates, and only
-    those candidates are summed exactly, so every product at or above
-    ``share`` is returned and none below ``floor``.
+def heavy_hitter_products(star: Star, share: float = 0.01) -> DataFrame:
+    """Products that make up at least ``share`` of all units ordered.
+
+    Units are summed exactly: partial sums per task leave one row per product to
+    shuffle, so an estimate would save nothing.
     """
-    fact = star.fact_order_lines.select("product_key", F.col("quantity").cast("long"))
-    total = fact.agg(F.sum("quantity")).first()[0] or 0
-    if total <= 0:
-        return star.dim_product.limit(0).select(
-            "product_key", "product_name", F.lit(0).cast("long").alias("est_units"))
-    summary = (fact.mapInPandas(_misra_gries, "product_key long, counter long")
-               .groupBy("product_key").agg(F.sum("counter").alias("counter")))
-    candidates = summary.where(F.col("counter") >= total * (share + floor) / 2)
-    exact = (fact.join(F.broadcast(candidates.select("product_key")), "product_key")
-             .groupBy("product_key").agg(F.sum("quantity").alias("est_units")))
-    return (exact.where(F.col("est_units") >= total * (share + floor) / 2)
+    units = star.fact_order_lines.groupBy("product_key").agg(
+        F.sum(F.col("quantity").cast("long")).alias("est_units"))
+    total = units.agg(F.sum("est_units").alias("total"))
+    return (units.join(total, F.col("est_units") >= F.col("total") * share)
+            .where("est_units > 0")
             .join(star.dim_product.select("product_key", "product_name"), "product_key")
-            .select("product_key", "product_name", F.col("est_units").cast("long")))
+            .select("product_key", "product_name", "est_units"))
 
 
 def approx_distinct_customers_per_supplier(spark: SparkSession, source_dir: str) -> DataFrame:

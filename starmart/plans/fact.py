@@ -98,13 +98,3 @@ def fact_order_lines(checked: DataFrame, line_id_probe: DataFrame | None = None
     loaded, rejects = split_rejects(checked, "order_details", "line_id")
     fact = assign_keys(fact_rows(loaded), "line_id", "order_line_key", probe=line_id_probe)
     return fact.select(*FACT_ORDER_LINES.columns), rejects
-
-
-def fact_without_line_key(checked: DataFrame) -> DataFrame:
-    """The fact with ``line_id`` in place of ``order_line_key``.
-
-    Reports only count lines, so in-memory report runs can skip numbering the
-    lines; ``line_id`` orders and identifies lines exactly as the key would.
-    """
-    loaded, _ = split_rejects(checked, "order_details", "line_id")
-    return fact_rows(loaded).withColumnRenamed("line_id", "order_line_key")

@@ -8,14 +8,18 @@ prunes every stored column the report does not need.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.latest import latest_rows
+from starmart.plans import dimensions as D
 from starmart.plans import reports as R
 from starmart.plans.orders import current_orders
 from starmart.plans.refresh import published, refresh, row_counts
-from starmart.plans.star import Star
+from starmart.plans.star import Star, ts_column
+from starmart.sources import star_store as store
 from starmart.sources.tables import read_source
 
 
@@ -38,34 +42,58 @@ def _stored(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
     return published(spark, source_dir).table(spark, table)
 
 
-def load_dim_supplier(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The supplier dimension as the refresh stores it."""
-    return _stored(spark, source_dir, "dim_supplier")
+def _load(spark: SparkSession, name: str,
+          built: tuple[DataFrame, DataFrame | None]) -> DataFrame:
+    """Stage one dimension, and its rejected rows beside it, in a new folder."""
+    folder = f"{store.default_warehouse(spark)}/loads/{uuid.uuid4().hex}"
+    loaded, rejects = built
+    path = store.stage(loaded, folder, name, sort_within=store.SORT_WITHIN.get(name))
+    if rejects is not None:
+        store.stage(rejects, folder, "rejects")
+    return store.read_staged(spark, path, name)
+
+
+def load_dim_supplier(spark: SparkSession, source_dir: str,
+                        load_ts: str | None = None) -> DataFrame:
+    """Build and stage the supplier dimension from the suppliers extract alone."""
+    return _load(spark, "dim_supplier", D.dim_supplier(
+        read_source(spark, source_dir, "suppliers"), ts_column(load_ts)))
 
 
-def load_dim_product(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The product dimension as the refresh stores it."""
-    return _stored(spark, source_dir, "dim_product")
+def load_dim_product(spark: SparkSession, source_dir: str,
+                       load_ts: str | None = None) -> DataFrame:
+    """Build and stage the product dimension from the products extract and suppliers alone."""
+    stamp = ts_column(load_ts)
+    suppliers, _ = D.dim_supplier(read_source(spark, source_dir, "suppliers"), stamp)
+    return _load(spark, "dim_product", D.dim_product(
+        read_source(spark, source_dir, "products"), suppliers, stamp))
 
 
-def load_dim_customer(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The customer dimension as the refresh stores it."""
-    return _stored(spark, source_dir, "dim_customer")
+def load_dim_customer(spark: SparkSession, source_dir: str,
+                        load_ts: str | None = None) -> DataFrame:
+    """Build and stage the customer dimension from the customers extract alone."""
+    return _load(spark, "dim_customer", D.dim_customer(
+        read_source(spark, source_dir, "customers"), ts_column(load_ts)))
 
 
-def load_dim_employee(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The employee dimension as the refresh stores it."""
-    return _stored(spark, source_dir, "dim_employee")
+def load_dim_employee(spark: SparkSession, source_dir: str,
+                        load_ts: str | None = None) -> DataFrame:
+    """Build and stage the employee dimension from the employees extract alone."""
+    return _load(spark, "dim_employee", D.dim_employee(
+        read_source(spark, source_dir, "employees"), ts_column(load_ts)))
 
 
-def load_dim_shipper(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The shipper dimension as the refresh stores it."""
-    return _stored(spark, source_dir, "dim_shipper")
+def load_dim_shipper(spark: SparkSession, source_dir: str,
+                       load_ts: str | None = None) -> DataFrame:
+    """Build and stage the shipper dimension from the shippers extract alone."""
+    return _load(spark, "dim_shipper", D.dim_shipper(
+        read_source(spark, source_dir, "shippers"), ts_column(load_ts)))
 
 
 def load_dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The calendar as the refresh stores it."""
-    return _stored(spark, source_dir, "dim_date")
+    """Build and stage the calendar from the order headers alone."""
+    orders = current_orders(read_source(spark, source_dir, "order_headers"))
+    return _load(spark, "dim_date", (D.dim_date(orders), None))
 
 
 def load_fact_order_lines(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ and only the missing ones are written.
 from __future__ import annotations
 
 import hashlib
+import uuid
 from dataclasses import dataclass, field
 from datetime import datetime
 
@@ -122,6 +123,9 @@ def refresh(spark: SparkSession, source_dir: str, load_ts: str | datetime | None
     src = sources or read_sources(spark, source_dir)
     rid = run_id(spark, source_dir, load_ts, tuple(Sources.__dataclass_fields__))
     run_dir = f"{warehouse}/runs/{rid}"
+    if store.find_published(spark, warehouse, rid):
+        # Only a run that stopped is resumed; after a finished one all is built anew.
+        run_dir += f"-{uuid.uuid4().hex[:8]}"
     ts: Column = ts_column(load_ts)
     result = Refresh(warehouse, rid)
     staged = 0
@@ -160,7 +164,8 @@ def refresh(spark: SparkSession, source_dir: str, load_ts: str | datetime | None
     if result.violations:
         raise PublishRefused(f"snapshot {rid} not published: {result.violations}")
     if publish:
-        result.manifest = store.publish(spark, warehouse, rid, result.paths)
+        result.manifest = store.publish(spark, warehouse, rid, result.paths,
+                                        extra={"source": source_dir})
     return result
 
 
@@ -175,11 +180,18 @@ def published(spark: SparkSession, source_dir: str, load_ts: str | datetime | No
     """The published snapshot of these extracts and load stamp, refreshing if needed.
 
     The run id depends on the input files, so a snapshot is reused only while
-    the extracts are unchanged.
+    the extracts are unchanged. If the changed extracts are refused, the last
+    snapshot published from the same folder stays in use.
     """
     warehouse = warehouse or store.default_warehouse(spark)
     rid = run_id(spark, source_dir, load_ts, tuple(Sources.__dataclass_fields__))
     manifest = store.find_published(spark, warehouse, rid)
     if manifest:
         return Refresh(warehouse, rid, dict(manifest["tables"]))
-    return refresh(spark, source_dir, load_ts, warehouse)
+    try:
+        return refresh(spark, source_dir, load_ts, warehouse)
+    except PublishRefused:
+        manifest = store.last_published_of(spark, warehouse, source_dir)
+        if manifest is None:
+            raise
+        return Refresh(warehouse, manifest["run_id"], dict(manifest["tables"]))

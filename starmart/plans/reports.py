@@ -687,7 +687,7 @@ def landed_cost_by_product(star: Star) -> DataFrame:
     return (agg.join(star.dim_product.select("product_key", "product_name"), "product_key")
             .select("product_key", "product_name", _dec22(F.col("net")).alias("net_revenue"),
                     _dec22(alloc).alias("allocated_freight"),
-                    F.round(F.col("net") - F.coalesce("_freight", F.lit(0)), 2)
+                    (F.col("net") - alloc)
                     .cast("decimal(23,2)").alias("landed_revenue")))
 
 

@@ -1,4 +1,4 @@
-"""Building the whole star from the source extracts."""
+"""The star as a set of DataFrames, and load stamps."""
 
 from __future__ import annotations
 
@@ -8,11 +8,6 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.plans import dimensions as D
-from starmart.plans.fact import checked_lines, fact_order_lines, fact_without_line_key
-from starmart.plans.orders import current_orders
-from starmart.schema import REJECTS_SCHEMA
-from starmart.sources.tables import Sources
 
 # The load stamp used when a caller passes none, so repeated runs on the same
 # input write identical tables.
@@ -44,41 +39,3 @@ class Star:
 
     def tables(self) -> dict[str, DataFrame]:
         return {f.name: getattr(self, f.name) for f in fields(self)}
-
-
-@dataclass
-class StarBuild:
-    """A built star with what the load left out and the order state it used."""
-
-    star: Star
-    rejects: DataFrame
-    orders: DataFrame
-    checked_lines: DataFrame
-
-
-def build_star(sources: Sources, load_ts: str | datetime | Column | None = None,
-               line_keys: bool = True) -> StarBuild:
-    """Full load: suppliers before products, all dimensions before the fact.
-
-    With ``line_keys=False`` the fact carries ``line_id`` as its line key,
-    which saves numbering the lines when only reports are wanted.
-    """
-    ts = ts_column(load_ts)
-    orders = current_orders(sources.order_headers)
-    sup, sup_rej = D.dim_supplier(sources.suppliers, ts)
-    prod, prod_rej = D.dim_product(sources.products, sup, ts)
-    cust, cust_rej = D.dim_customer(sources.customers, ts)
-    emp, emp_rej = D.dim_employee(sources.employees, ts)
-    ship, ship_rej = D.dim_shipper(sources.shippers, ts)
-    cal = D.dim_date(orders)
-    checked = checked_lines(sources.order_details, orders, prod, cust, emp, ship, cal)
-    if line_keys:
-        fact, line_rej = fact_order_lines(checked, sources.order_details.select("line_id"))
-    else:
-        fact = fact_without_line_key(checked)
-        _, line_rej = D.split_rejects(checked, "order_details", "line_id")
-    rejects = (sup_rej.unionByName(prod_rej).unionByName(cust_rej).unionByName(emp_rej)
-               .unionByName(ship_rej).unionByName(line_rej)
-               .select(*[f.name for f in REJECTS_SCHEMA.fields]))
-    star = Star(sup, prod, cust, emp, ship, cal, fact)
-    return StarBuild(star, rejects, orders, checked)

@@ -83,9 +83,11 @@ class _Fs:
         """Sizes and modification times of files, to tell inputs apart."""
         parts = []
         for path in paths:
-            for st in self._fs.listStatus(self._p(path)):
-                parts.append(f"{st.getPath().getName()}:{st.getLen()}:{st.getModificationTime()}")
-        return "|".join(parts)
+            files = self._fs.listFiles(self._p(path), True)
+            while files.hasNext():
+                st = files.next()
+                parts.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
+        return "|".join(sorted(parts))
 
 
 def work_root(spark: SparkSession) -> str:
@@ -179,3 +181,14 @@ def find_published(spark: SparkSession, warehouse: str, run_id: str) -> dict | N
     names = [p for p in fs.children(f"{warehouse}/published")
              if p.endswith(f"-{run_id}.json") and ".tmp-" not in os.path.basename(p)]
     return json.loads(fs.read_text(names[-1])) if names else None
+
+
+def last_published_of(spark: SparkSession, warehouse: str, source: str) -> dict | None:
+    """The newest manifest of a run that read the extracts in ``source``."""
+    fs = _Fs(spark, warehouse)
+    for path in reversed(fs.children(f"{warehouse}/published")):
+        if path.endswith(".json") and ".tmp-" not in os.path.basename(path):
+            manifest = json.loads(fs.read_text(path))
+            if manifest.get("source") == source:
+                return manifest
+    return None
