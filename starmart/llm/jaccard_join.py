@@ -4,19 +4,24 @@ Equal sets are one node from the start. The sorted shingle hashes of a set are
 cut into blocks by position in the hash range, with more blocks than the
 threshold lets two sets differ in, so two similar sets have an equal block and
 meet in its index list. Each list names one leader, and a set is compared with
-the leaders of its lists only. The links among a leader's sets follow from
-those comparisons: two sets differ where just one of them differs from the
-leader. Lists are ordered by distance from the leader, and blocks of sets whose
-distances are too far apart are skipped.
+the leaders of its lists only. Links among the sets of a leader follow from
+those answers: what is joined through a leader needs no comparison, and sets
+whose distances from the leader are too far apart are skipped.
+
+Sets are compared by parity sketches first. Two sets differ in at least as many
+elements as their sketches in bits, so this rules pairs out without losing any;
+the pairs that remain are compared element by element.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,8 +29,8 @@ from starmart.llm.components import connected_components
 from starmart.sources.star_store import checkpointed
 
 CHUNK_SETS = 2000
-CHUNK_TOKENS = 1024
-ROWS_OUT = 200_000
+CHUNK_BITS = 4096
+LIST_ROWS = 2_000_000  # index rows that a task holds, and that a bucket is made for
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -71,16 +76,16 @@ class Blocks:
         self.spare = np.ceil(1 + empty + 5 * np.sqrt(empty)).astype(int)
         self.n = np.where(apart > 0, apart + 1 + self.spare, 0)
 
-    def lists(self, found: np.ndarray) -> np.ndarray:
-        """The index lists that a set belongs to.
+    def lists(self, found: np.ndarray) -> list[tuple[int, np.ndarray]]:
+        """The index lists that a set belongs to, by class.
 
         A pair meets in the class of its larger set, so a set is also cut as in
         the next class if a similar set can be that large.
         """
         own = int(np.searchsorted(self.tops, len(found)))
         largest = len(found) * 100 // self.percent
-        return np.concatenate([self._cut(found, c) for c in
-                               range(own, int(np.searchsorted(self.tops, largest)) + 1)])
+        return [(c, self._cut(found, c))
+                for c in range(own, int(np.searchsorted(self.tops, largest)) + 1)]
 
     def _cut(self, found: np.ndarray, size_class: int) -> np.ndarray:
         n, spare = int(self.n[size_class]), int(self.spare[size_class])
@@ -98,58 +103,147 @@ class Blocks:
         return _mix(content + _mix(block + np.uint64(size_class << 32)))
 
 
+def sketch(found: np.ndarray) -> np.ndarray:
+    """Packed bits: whether an odd number of elements falls on each bit."""
+    bits = 1 << max(6, (2 * len(found) - 1).bit_length())
+    return np.packbits(np.bincount((found & np.uint64(bits - 1)).astype(np.int64), minlength=bits)
+                       .astype(np.uint8) & 1)
+
+
+def folded(bits: np.ndarray, size: int) -> np.ndarray:
+    """The sketch that the same set has at a smaller size in bytes."""
+    while len(bits) > size:
+        bits = bits[:len(bits) // 2] ^ bits[len(bits) // 2:]
+    return bits
+
+
+def _print(found: np.ndarray) -> np.int64:
+    """A hash of a whole set, which stands for the set from then on."""
+    total = np.add.reduce(_mix(found), keepdims=True)
+    return _mix(total + np.uint64(len(found))).view(np.int64)[0]
+
+
 def _sets(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, prints = [], []
+            sizes, prints, sketches = [], [], []
             for text in batch.column(1):
                 found = shingle_hashes(text.as_py(), width)
                 sizes.append(len(found))
                 prints.append(int(_print(found)) if len(found) else None)
+                sketches.append(sketch(found).tobytes() if len(found) else None)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(2), pa.array(sizes, pa.int64()),
-                 pa.array(prints, pa.int64())],
-                names=["doc_id", "text_hash", "n_shingles", "node"])
+                 pa.array(prints, pa.int64()), pa.array(sketches, pa.binary())],
+                names=["doc_id", "text_hash", "n_shingles", "node", "sketch"])
     return run
 
 
-def _print(found: np.ndarray) -> np.int64:
-    """A hash of a whole set, which stands for the set from then on."""
-    total = np.add.reduce(_mix(found), keepdims=True)
-    return _mix(total + np.uint64(len(found))).view(np.int64)[0]
+def _index_rows(width: int, percent: int, buckets: int):
+    """Index rows, packed by class and bucket: the lists' short hashes and their nodes."""
+    def packed(held: dict[int, list], turn: int) -> pa.RecordBatch:
+        out: tuple[list, list, list] = ([], [], [])
+        for size_class, parts in held.items():
+            lists = np.concatenate([x for _, x in parts])
+            nodes = np.repeat(np.array([n for n, _ in parts], np.int64), [len(x) for _, x in parts])
+            bucket = ((lists >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
+            order = np.argsort(bucket, kind="stable")
+            found, starts = np.unique(bucket[order], return_index=True)
+            for b, rows in zip(found.tolist(), np.split(order, starts[1:])):
+                out[0].append(size_class * buckets + b)
+                out[1].append(lists[rows].astype(np.uint32).tobytes())
+                out[2].append(nodes[rows].tobytes())
+        return pa.RecordBatch.from_arrays(
+            [pa.array(out[0], pa.int64()), pa.array(np.full(len(out[0]), turn)),
+             pa.array(out[1], pa.binary()), pa.array(out[2], pa.binary())],
+            names=["bucket", "turn", "lists", "nodes"])
 
-
-def _list_rows(width: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = Blocks(percent)
+        blocks, turn = Blocks(percent), TaskContext.get().partitionId() << 32
+        held, met, n = defaultdict(list), set(), 0
         for batch in batches:
-            copies: dict[int, int] = {}
-            lists: dict[int, np.ndarray] = {}
-            held = 0
             for text in batch.column(0):
                 found = shingle_hashes(text.as_py(), width)
-                if not len(found):
+                if not len(found) or (node := int(_print(found))) in met:
                     continue
-                node = int(_print(found))
-                copies[node] = copies.get(node, 0) + 1
-                if node not in lists:
-                    lists[node] = blocks.lists(found)
-                    held += len(lists[node])
-                if held > ROWS_OUT:
-                    yield _flat(copies, lists)
-                    copies, lists, held = {}, {}, 0
-            if lists:
-                yield _flat(copies, lists)
+                met.add(node)
+                for size_class, lists in blocks.lists(found):
+                    if len(lists):
+                        held[size_class].append((node, lists))
+                        n += len(lists)
+                if n > LIST_ROWS:
+                    yield packed(held, turn)
+                    held, met, n, turn = defaultdict(list), set(), 0, turn + 1
+        if n:
+            yield packed(held, turn)
+    return run
+
+
+def _meets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each list's first node, with every later one. Rows come sorted by bucket and turn.
+
+    Only one node per list is held, however long the list.
+    """
+    now, known = None, (np.empty(0, np.uint32), np.empty(0, np.int64))
+    for batch in batches:
+        bucket = batch.column(0).to_numpy()
+        for rows in np.split(np.arange(len(bucket)), np.flatnonzero(np.diff(bucket)) + 1):
+            if not len(rows):
+                continue
+            if bucket[rows[0]] != now:
+                now, known = bucket[rows[0]], (known[0][:0], known[1][:0])
+            part = batch.slice(rows[0], len(rows))
+            lists = np.concatenate([known[0]] + [np.frombuffer(x.as_buffer(), np.uint32)
+                                                 for x in part.column(2)])
+            nodes = np.concatenate([known[1]] + [np.frombuffer(x.as_buffer(), np.int64)
+                                                 for x in part.column(3)])
+            order = np.argsort(lists, kind="stable")
+            lists, nodes = lists[order], nodes[order]
+            first = np.r_[True, lists[1:] != lists[:-1]]
+            leader = nodes[first][np.cumsum(first) - 1]
+            pairs = np.unique(np.stack([leader, nodes], axis=1)[leader != nodes], axis=0)
+            known = lists[first], nodes[first]
+            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])],
+                                             names=["leader", "node"])
+
+
+def _distances(percent: int):
+    """Bits in which a set's sketch differs from its leader's, and the sketch at that size."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            apart, sketches = [], []
+            for a, b in zip(batch.column(3), batch.column(4)):
+                a, b = (np.frombuffer(x.as_buffer(), np.uint8) for x in (a, b))
+                # All sets of a list have sketches of this size at least.
+                size = max(8, 1 << (len(b) * percent * 3 // 400).bit_length() - 1)
+                a = folded(a, size)
+                apart.append(int(np.bitwise_count(a ^ folded(b, size)).sum()))
+                sketches.append(a.tobytes())
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:3], batch.column(5), pa.array(apart, pa.int64()),
+                 pa.array(sketches, pa.binary())],
+                names=["leader", "node", "n", "n_leader", "apart", "sketch"])
     return run
 
 
-def _flat(copies: dict[int, int], lists: dict[int, np.ndarray]) -> pa.RecordBatch:
-    n = [len(x) for x in lists.values()]
-    return pa.RecordBatch.from_arrays(
-        [pa.array(np.concatenate(list(lists.values())).view(np.int64)),
-         pa.array(np.repeat(np.array(list(lists), np.int64), n)),
-         pa.array(np.repeat(np.array(list(copies.values()), np.int32), n))],
-        names=["list", "node", "copies"])
+def _close_pairs(percent: int):
+    def run(table: pa.Table) -> pa.Table:
+        """Pairs of a left and a right set that may be similar and are not yet joined."""
+        node, n, root = (table.column(c).to_numpy() for c in ("node", "n", "root"))
+        is_left = table.column("left").to_numpy(zero_copy_only=False)
+        left, right = np.flatnonzero(is_left), np.flatnonzero(~is_left)
+        bits = np.stack([np.frombuffer(x.as_buffer(), np.uint8) for x in table.column("sketch")])
+        common = np.zeros((len(left), len(right)), np.float32)
+        for start in range(0, bits.shape[1], CHUNK_BITS // 8):
+            part = np.unpackbits(bits[:, start:start + CHUNK_BITS // 8], axis=1).astype(np.float32)
+            common += part[left] @ part[right].T
+        size = np.bitwise_count(bits).sum(axis=1, dtype=np.int64)
+        apart = size[left][:, None] + size[right] - 2 * common
+        total = n[left][:, None] + n[right]
+        i, j = np.nonzero((100 * (total - apart) >= percent * (total + apart))
+                          & (root[left][:, None] != root[right]))
+        return pa.table({"a": pa.array(node[left[i]]), "b": pa.array(node[right[j]])})
+    return run
 
 
 def _tokens(width: int):
@@ -161,124 +255,93 @@ def _tokens(width: int):
     return run
 
 
-def _differences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The elements in just one of a set and its leader."""
-    for batch in batches:
-        sizes, lead_sizes, apart = [], [], []
-        for a, b in zip(batch.column(2), batch.column(3)):
-            a, b = (np.frombuffer(x.as_buffer(), np.uint64) for x in (a, b))
-            both = np.sort(np.concatenate([a, b]))
-            same = both[1:] == both[:-1]
-            apart.append(both[~(np.r_[same, False] | np.r_[False, same])].tobytes())
-            sizes.append(len(a))
-            lead_sizes.append(len(b))
-        yield pa.RecordBatch.from_arrays(
-            [batch.column(0), batch.column(1), pa.array(sizes, pa.int64()),
-             pa.array(lead_sizes, pa.int64()), pa.array(apart, pa.binary())],
-            names=["leader", "node", "n", "n_leader", "apart"])
-
-
-def _link_chunk(percent: int):
-    def run(table: pa.Table) -> pa.Table:
-        """Links between the left and right sets of one chunk; one per joined part."""
-        near = table.column("near").to_numpy()
-        node = table.column("node").to_numpy()
-        n = table.column("n").to_numpy()
-        tokens = [np.frombuffer(t.as_buffer(), np.uint64) for t in table.column("apart")]
-        size = np.array([len(t) for t in tokens])
-        is_left = table.column("left").to_numpy(zero_copy_only=False)
-        left, right = np.flatnonzero(is_left), np.flatnonzero(~is_left)
-        out_a, out_b = [], []
-        if len(left) and len(right):
-            place = np.zeros(len(node), np.int64)
-            place[left], place[right] = np.arange(len(left)), np.arange(len(right))
-            row = np.repeat(np.arange(len(node)), size)
-            _, token = np.unique(np.concatenate(tokens), return_inverse=True)
-            seen = [np.bincount(token[is_left[row] == side], minlength=token.max(initial=0) + 1) > 0
-                    for side in (True, False)]
-            shared = np.cumsum(seen[0] & seen[1]) - 1
-            use = (seen[0] & seen[1])[token]
-            row, token = row[use], shared[token[use]]
-            order = np.argsort(token, kind="stable")
-            row, token = row[order], token[order]
-            common = np.zeros((len(left), len(right)), np.float32)
-            for start in range(0, int(token.max(initial=-1)) + 1, CHUNK_TOKENS):
-                a, b = np.searchsorted(token, [start, start + CHUNK_TOKENS])
-                part = np.zeros((2, max(len(left), len(right)), CHUNK_TOKENS), np.float32)
-                part[(~is_left[row[a:b]]).astype(int), place[row[a:b]], token[a:b] - start] = 1
-                common += part[0, :len(left)] @ part[1, :len(right)].T
-            total = n[left][:, None] + n[right]
-            apart = size[left][:, None] + size[right] - 2 * common
-            linked = 100 * (total - apart) >= percent * (total + apart)
-            linked &= ~(near[left][:, None] & near[right])  # joined through the leader
-            for i in np.flatnonzero(linked.any(axis=1)):
-                # Sets that an earlier row has joined to one another need one link only.
-                others = np.flatnonzero(linked[i])
-                out_a += [node[left[i]]] * len(others)
-                out_b += node[right[others]].tolist()
-                linked[i + 1:, others[1:]] &= ~linked[i + 1:, others[:1]]
-        return pa.table({"a": pa.array(out_a, pa.int64()), "b": pa.array(out_b, pa.int64())})
+def _similar_pairs(percent: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keep = []
+            for a, b in zip(batch.column(2), batch.column(3)):
+                a, b = (np.frombuffer(x.as_buffer(), np.uint64) for x in (a, b))
+                both = np.sort(np.concatenate([a, b]))
+                shared = int((both[1:] == both[:-1]).sum())
+                keep.append(100 * shared >= percent * (len(both) - shared))
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
     return run
 
 
-def _links(docs: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
-    """Links that join the same nodes as all pairs at the threshold would."""
-    text = docs.select("text")
-    lists = text.mapInArrow(_list_rows(width, percent), "list long, node long, copies int")
-    leader = F.expr("first(node) over (partition by list order by copies desc, node)")
-    meets = checkpointed(lists.withColumn("leader", leader).where("node <> leader")
-                         .select("leader", "node").distinct())
-    wanted = meets.select("node").unionByName(meets.select(F.col("leader").alias("node"))).distinct()
+def _linked(pairs: DataFrame, docs: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
+    """The pairs (a, b) of nodes that are similar, compared element by element."""
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     # One document per needed set; whole texts move once, by document.
-    holders = (sets.where("node is not null").groupBy("node")
-               .agg(F.min(F.struct("doc_id", "text_hash")).alias("d")).join(wanted, "node")
+    holders = (sets.join(wanted, "node").groupBy("node")
+               .agg(F.min(F.struct("doc_id", "text_hash")).alias("d"))
                .select("node", F.col("d.doc_id").alias("in_id"), F.col("d.text_hash").alias("hash")))
     texts = docs.withColumn("text_hash", F.xxhash64("text")).join(
         holders, F.col("doc_id").eqNullSafe(F.col("in_id")) & (F.col("text_hash") == F.col("hash")))
     tokens = checkpointed(texts.select("node", "text").mapInArrow(
         _tokens(width), "node long, tokens binary").dropDuplicates(["node"]))
-    compared = (meets.join(tokens, "node")
-                .join(tokens.select(F.col("node").alias("leader"),
-                                    F.col("tokens").alias("leader_tokens")), "leader")
-                .select("leader", "node", "tokens", "leader_tokens"))
-    differs = checkpointed(compared.mapInArrow(
-        _differences, "leader long, node long, n long, n_leader long, apart binary")
-        .withColumn("size", F.length("apart") / 8)
-        .withColumn("near", similar(F.col("n"), F.col("n_leader"), F.col("size"), percent)))
-    to_leader = differs.where("near").select(F.col("leader").alias("a"), F.col("node").alias("b"))
-
-    return to_leader.unionByName(_links_of_far_sets(differs, percent))
-
-
-def _links_of_far_sets(differs: DataFrame, percent: int) -> DataFrame:
-    """Links with sets that met a leader but are not similar to it."""
+    return checkpointed(
+        pairs.join(tokens.select(F.col("node").alias("a"), F.col("tokens").alias("a_tokens")), "a")
+        .join(tokens.select(F.col("node").alias("b"), F.col("tokens").alias("b_tokens")), "b")
+        .select("a", "b", "a_tokens", "b_tokens").mapInArrow(_similar_pairs(percent), "a long, b long"))
+
+
+def _roots(docs: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
+    """(node, root) of all nodes that have links."""
+    nodes = sets.where("node is not null").groupBy("node").agg(
+        F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch"))
+    shingles = sets.agg(F.coalesce(F.sum("n_shingles"), F.lit(0))).first()[0]
+    buckets = shingles // LIST_ROWS + 1
+    meets = (docs.select("text").mapInArrow(
+        _index_rows(width, percent, buckets), "bucket long, turn long, lists binary, nodes binary")
+        .repartition("bucket").sortWithinPartitions("bucket", "turn")
+        .mapInArrow(_meets, "leader long, node long").distinct())
+    leaders = nodes.select(F.col("node").alias("leader"), F.col("n").alias("n_leader"),
+                           F.col("sketch").alias("leader_sketch"))
+    placed = checkpointed(
+        meets.join(nodes, "node").join(leaders, "leader")
+        .select("leader", "node", "n", "sketch", "leader_sketch", "n_leader")
+        .mapInArrow(_distances(percent),
+                    "leader long, node long, n long, n_leader long, apart long, sketch binary"))
+    near = placed.where(similar(F.col("n"), F.col("n_leader"), F.col("apart"), percent))
+    to_leader = _linked(near.select(F.col("leader").alias("a"), F.col("node").alias("b")),
+                        docs, sets, width, percent)
+    joined = checkpointed(connected_components(to_leader))
+    rest = checkpointed(_pairs_of_leaders(placed, joined, percent))
+    others = _linked(rest, docs, sets, width, percent)
+    return connected_components(joined.toDF("a", "b").unionByName(others))
+
+
+def _pairs_of_leaders(placed: DataFrame, joined: DataFrame, percent: int) -> DataFrame:
+    """Pairs of sets that met the same leader, may be similar and are not joined yet."""
     # Two similar sets differ by less than ``step``, and so do their distances
     # from the leader: only sets of the same or the next band can be similar.
-    step = differs.groupBy("leader").agg(
+    step = placed.groupBy("leader").agg(
         (F.floor(2 * F.max("n") * (100 - percent) / (100 + percent)) + 1).alias("step"))
-    placed = differs.join(step, "leader").select(
-        "leader", "node", "n", "apart", "near", F.floor(F.col("size") / F.col("step")).alias("home"))
-    rights = placed.withColumn("band", F.explode(F.array("home", F.col("home") - 1)))
+    rows = (placed.join(step, "leader").join(joined, "node", "left")
+            .select("leader", "node", "n", "sketch", F.coalesce("root", "node").alias("root"),
+                    F.floor(F.col("apart") / F.col("step")).alias("home")))
+    rights = rows.withColumn("band", F.explode(F.array("home", F.col("home") - 1)))
     # Crowded bands are dealt out as a grid of chunks, each of bounded size.
     crowd = (rights.groupBy("leader", "band")
              .agg(F.count_if(F.col("home") == F.col("band")).alias("n_left"),
-                  F.count("*").alias("n_right"), F.count_if(~F.col("near")).alias("far"))
-             .where("n_left > 0 and n_right > 1 and far > 0")
+                  F.count("*").alias("n_right"), (F.min("root") < F.max("root")).alias("open"))
+             .where("n_left > 0 and open")
              .select("leader", "band", F.ceil(F.col("n_left") / CHUNK_SETS).cast("int").alias("rows"),
                      F.ceil(F.col("n_right") / CHUNK_SETS).cast("int").alias("cols")))
     mixed = F.xxhash64("node")
 
-    def dealt(rows: DataFrame, left: bool) -> DataFrame:
+    def dealt(side: DataFrame, left: bool) -> DataFrame:
         i, j = F.pmod(mixed, F.col("rows")).cast("int"), F.pmod(mixed, F.col("cols")).cast("int")
         all_i, all_j = (F.sequence(F.lit(0), F.col(c) - 1) for c in ("rows", "cols"))
         cells = (F.transform(all_j, lambda x: F.struct(i.alias("i"), x.alias("j"))) if left
                  else F.transform(all_i, lambda x: F.struct(x.alias("i"), j.alias("j"))))
-        return rows.join(crowd, ["leader", "band"]).select(
-            "leader", "band", F.explode(cells).alias("cell"), "node", "n", "apart", "near",
+        return side.join(crowd, ["leader", "band"]).select(
+            "leader", "band", F.explode(cells).alias("cell"), "node", "n", "sketch", "root",
             F.lit(left).alias("left"))
 
-    return (dealt(placed.withColumn("band", F.col("home")), True).unionByName(dealt(rights, False))
-            .groupBy("leader", "band", "cell").applyInArrow(_link_chunk(percent), "a long, b long"))
+    return (dealt(rows.withColumn("band", F.col("home")), True).unionByName(dealt(rights, False))
+            .groupBy("leader", "band", "cell").applyInArrow(_close_pairs(percent), "a long, b long")
+            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 
 def near_duplicate_groups(docs: DataFrame, width: int = 3, percent: int = 90,
@@ -296,9 +359,9 @@ def near_duplicate_groups(docs: DataFrame, width: int = 3, percent: int = 90,
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     sets = checkpointed(
         rows.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
-        .mapInArrow(_sets(width), "doc_id long, text_hash long, n_shingles long, node long"))
-    roots = connected_components(_links(rows, sets, width, percent))
-    grouped = sets.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        .mapInArrow(_sets(width), "doc_id long, text_hash long, n_shingles long, node long, sketch binary"))
+    roots = _roots(rows, sets, width, percent)
+    grouped = sets.drop("sketch").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     names = (grouped.where("root is not null").groupBy("root")
              .agg(F.min("doc_id").alias("component_id")))
     return grouped.join(names, "root", "left").select(
