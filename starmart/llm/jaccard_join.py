@@ -226,12 +226,16 @@ def _distances(percent: int):
     return run
 
 
-def _close_pairs(percent: int):
+def _close_pairs(percent: int, every: bool):
     def run(table: pa.Table) -> pa.Table:
-        """Pairs of a left and a right set that may be similar and are not yet joined."""
+        """Pairs of a left and a right set that may be similar and are not yet joined.
+
+        Without ``every``, a right set gives only its pair with the first such left set.
+        """
         node, n, root = (table.column(c).to_numpy() for c in ("node", "n", "root"))
         is_left = table.column("left").to_numpy(zero_copy_only=False)
         left, right = np.flatnonzero(is_left), np.flatnonzero(~is_left)
+        left = left[np.argsort(node[left])]
         bits = np.stack([np.frombuffer(x.as_buffer(), np.uint8) for x in table.column("sketch")])
         common = np.zeros((len(left), len(right)), np.float32)
         for start in range(0, bits.shape[1], CHUNK_BITS // 8):
@@ -240,8 +244,11 @@ def _close_pairs(percent: int):
         size = np.bitwise_count(bits).sum(axis=1, dtype=np.int64)
         apart = size[left][:, None] + size[right] - 2 * common
         total = n[left][:, None] + n[right]
-        i, j = np.nonzero((100 * (total - apart) >= percent * (total + apart))
-                          & (root[left][:, None] != root[right]))
+        close = ((100 * (total - apart) >= percent * (total + apart))
+                 & (root[left][:, None] != root[right]))
+        if not every:
+            close &= np.cumsum(close, axis=0) == 1
+        i, j = np.nonzero(close)
         return pa.table({"a": pa.array(node[left[i]]), "b": pa.array(node[right[j]])})
     return run
 
@@ -306,12 +313,17 @@ def _roots(docs: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFr
     to_leader = _linked(near.select(F.col("leader").alias("a"), F.col("node").alias("b")),
                         docs, sets, width, percent)
     joined = checkpointed(connected_components(to_leader))
-    rest = checkpointed(_pairs_of_leaders(placed, joined, percent))
-    others = _linked(rest, docs, sets, width, percent)
-    return connected_components(joined.toDF("a", "b").unionByName(others))
+    # Groups that met no leader of their own are first joined through one of their
+    # sets, so that the pairs within them need no comparison afterwards.
+    for every in (False, True):
+        pairs = checkpointed(_pairs_of_leaders(placed, joined, percent, every))
+        links = _linked(pairs, docs, sets, width, percent)
+        joined = checkpointed(connected_components(joined.toDF("a", "b").unionByName(links)))
+    return joined
 
 
-def _pairs_of_leaders(placed: DataFrame, joined: DataFrame, percent: int) -> DataFrame:
+def _pairs_of_leaders(placed: DataFrame, joined: DataFrame, percent: int,
+                      every: bool) -> DataFrame:
     """Pairs of sets that met the same leader, may be similar and are not joined yet."""
     # Two similar sets differ by less than ``step``, and so do their distances
     # from the leader: only sets of the same or the next band can be similar.
@@ -340,7 +352,7 @@ def _pairs_of_leaders(placed: DataFrame, joined: DataFrame, percent: int) -> Dat
             F.lit(left).alias("left"))
 
     return (dealt(rows.withColumn("band", F.col("home")), True).unionByName(dealt(rights, False))
-            .groupBy("leader", "band", "cell").applyInArrow(_close_pairs(percent), "a long, b long")
+            .groupBy("leader", "band", "cell").applyInArrow(_close_pairs(percent, every), "a long, b long")
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 
