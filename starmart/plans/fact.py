@@ -97,4 +97,5 @@ def fact_order_lines(checked: DataFrame, line_id_probe: DataFrame | None = None
     """Split checked lines into the fact (keyed 1..N by line_id) and rejects."""
     loaded, rejects = split_rejects(checked, "order_details", "line_id")
     fact = assign_keys(fact_rows(loaded), "line_id", "order_line_key", probe=line_id_probe)
-    return fact.select(*FACT_ORDER_LINES.columns), rejects
+    # Stored for later incremental loads; readers take the declared columns alone.
+    return fact.select("line_id", *FACT_ORDER_LINES.columns), rejects

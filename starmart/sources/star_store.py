@@ -142,14 +142,25 @@ def stage(df: DataFrame, run_dir: str, name: str, partition_by: str | None = Non
     return path
 
 
-def read_staged(spark: SparkSession, path: str, table: str | None = None) -> DataFrame:
-    """Read a staged table back, with its declared schema when it is a star table."""
+def partitions(spark: SparkSession, stored: str | list[str]) -> dict[int, str]:
+    """The stored fact's folders by order year."""
+    folders = _Fs(spark, stored).children(stored) if isinstance(stored, str) else stored
+    mark = f"/{FACT_PARTITION}="
+    return {int(p.rpartition(mark)[2]): p for p in folders if mark in p}
+
+
+def read_staged(spark: SparkSession, path: str | list[str], table: str | None = None) -> DataFrame:
+    """Read a staged table back, with its declared schema when it is a star table.
+
+    A fact that was loaded in steps has a list of paths, one for each order year.
+    """
+    paths = [path] if isinstance(path, str) else path
     if table in STAR_SPECS:
         spec = STAR_SPECS[table]
-        df = spark.read.parquet(path)
+        df = spark.read.parquet(*paths)
         return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name)
                            for f in spec.schema.fields])
-    return spark.read.parquet(path)
+    return spark.read.parquet(*paths)
 
 
 def publish(spark: SparkSession, warehouse: str, run_id: str, tables: dict[str, str],
