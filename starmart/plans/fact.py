@@ -47,7 +47,7 @@ def checked_lines(order_details: DataFrame, orders: DataFrame, dim_product: Data
     employees = dim_employee.select(F.col("employee_id").alias("_eid"), "employee_key")
     joined = joined.join(employees, F.col("employee_id") == F.col("_eid"), "left").drop("_eid")
 
-    shippers = F.broadcast(dim_shipper.select(F.col("shipper_id").alias("_sid"), "shipper_key"))
+    shippers = dim_shipper.select(F.col("shipper_id").alias("_sid"), "shipper_key")
     joined = joined.join(shippers, F.col("shipper_id") == F.col("_sid"), "left").drop("_sid")
 
     days = dim_date.select(F.col("full_date").alias("_day"), F.lit(True).alias("_in_calendar"))

@@ -592,8 +592,8 @@ def shipper_performance(star: Star, sla_days: int = 7) -> DataFrame:
         F.count_if(shipped).alias("shipped_orders"),
         F.sum(F.when(shipped, _days_to_ship())).alias("_days"),
         F.count_if(shipped & _late(sla_days)).alias("late_orders"))
-    names = F.broadcast(star.dim_shipper.select("shipper_key", "shipper_id",
-                                                F.col("company_name").alias("shipper")))
+    names = star.dim_shipper.select("shipper_key", "shipper_id",
+                                    F.col("company_name").alias("shipper"))
     return agg.join(names, "shipper_key", "left").select(
         "shipper_id", "shipper", "orders", "net_sales", "freight_total", "shipped_orders",
         round_to_double(mean_rounded(F.col("_days"), F.col("shipped_orders"), 1), 1)
