@@ -21,7 +21,7 @@ MALE = ["Mr", "Herr", "Monsieur", "Señor", "Господин", "Κύριος"]
 FEMALE = ["Mrs", "Ms", "Miss", "Frau", "Madame", "Señora", "Госпожа", "Κυρία"]
 PATTERNS = {
     "email": r"(?<![\w.+-])[\w.+-]{1,64}@[\w-]{1,63}(?:\.[\w-]{1,63}){1,8}",
-    "secret": r'\b(?:AKIA|ASIA)[0-9A-Z]{16}\b|(?<=password=)[^\s"]{6,64}'
+    "secret": r'\b(?:AKIA|ASIA)[0-9A-Z]{16}\b|(?<=password=)(?=[^\s"]*[\p{L}0-9])[^\s"]{6,64}'
               r'|(?<=token = ")[0-9A-Za-z]{16,80}(?=")',
     "card": r"(?<![\d.+-])[3-6]\d{3}(?:[ -]?\d{4}){3}(?!\d)",
     "ip": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)",
@@ -74,13 +74,12 @@ def _with_check_digit(body: Column) -> Column:
 
 def _name(kind: Column, stream: Column, tries: Column) -> Column:
     """A made-up name; ``kind`` is its script and m, f or s (surname)."""
-    def pick(options: list[str], at: int) -> Column:
+    def pick(options: list[str], at: Column) -> Column:
         return F.element_at(F.array(*map(F.lit, options)),
-                            F.conv(F.substring(stream, at, 1), 16, 10).cast("int") + 1)
+                            F.conv(F.substr(stream, at, F.lit(1)), 16, 10).cast("int") + 1)
 
     def made(script: str) -> Column:
-        more = F.when(tries > 2, F.concat(pick(SYLLABLES[script], 9), pick(SYLLABLES[script], 10)))
-        stem = F.concat(*[pick(SYLLABLES[script], i) for i in range(1, 4)], F.coalesce(more, F.lit("")))
+        stem = F.array_join(F.transform(F.sequence(F.lit(1), tries + 3), lambda i: pick(SYLLABLES[script], i)), "")
         male, female = ENDINGS[script]
         return F.concat(stem, F.when(kind.endswith("-m"), male).when(kind.endswith("-f"), female)
                         .otherwise(""))
@@ -90,22 +89,27 @@ def _name(kind: Column, stream: Column, tries: Column) -> Column:
 
 
 def _surrogate(key: str) -> Column:
-    """The surrogate of ``norm``, an entity of ``kind`` in its plain form, at the given try."""
+    """The surrogate of ``norm``, an entity of ``kind`` in its plain form, at the given try.
+
+    Later tries are longer, so short entities never run out of surrogates.
+    """
     kind, norm, tries = F.col("kind"), F.col("norm"), F.col("tries")
     stream = _stream(key, kind, norm, tries)
     digits, letters = _digits(stream), F.translate(stream, "0123456789", "ghjkmnpqrs")
+    more = F.substr(letters, F.lit(1), F.greatest(tries - 2, F.lit(0)))
+    size = F.length(norm) + F.greatest(tries - 9, F.lit(0))
     octets = [(F.conv(F.substring(stream, i, 4), 16, 10).cast("int") % 254 + 1).cast("string")
               for i in (1, 5, 9, 13)]
     return (F.when(kind == "email", F.concat(_laid_out(F.regexp_replace(norm, r"\.[^.]*$", ""),
-                                                       letters, digits), F.lit(".example")))
+                                                       letters, digits), more, F.lit(".example")))
             .when(kind == "ip", F.concat_ws(".", *octets))
             .when(kind == "card", _with_check_digit(
-                F.concat(F.substring(norm, 1, 1), F.substring(digits, 1, 14))))
+                F.concat(F.substring(norm, 1, 1), F.substr(digits, F.lit(1), size - 2))))
             .when(kind.isin("phone", "ssn"), F.concat(
                 F.translate(F.substring(digits, 1, 1), "01", "68"),
-                F.substr(digits, F.lit(2), F.length(norm) - 1)))
+                F.substr(digits, F.lit(2), size - 1)))
             .when(kind == "secret", F.concat(F.regexp_extract(norm, "^(AKIA|ASIA|)", 1), _laid_out(
-                F.regexp_replace(norm, "^(AKIA|ASIA)", ""), letters, digits)))
+                F.regexp_replace(norm, "^(AKIA|ASIA)", ""), letters, digits), more))
             .otherwise(_name(kind, stream, tries)))
 
 
@@ -140,7 +144,8 @@ def _rewritten(entity: Column, new: Column) -> Column:
 
     words = F.split(entity, " ")
     kind, plain = new[0]["kind"], new[0]["new"]
-    n = F.length(F.regexp_replace(entity, "[^0-9]", "")) - F.length(plain)
+    n_digits = F.length(F.regexp_replace(entity, "[^0-9]", ""))
+    n = n_digits - F.length(new[0]["norm"])
     # Digits before the plain form, such as a country code, stay.
     own = F.concat(F.substr(F.regexp_replace(entity, "[^0-9]", ""), F.lit(1), F.greatest(n, F.lit(0))), plain)
     groups = F.regexp_extract_all(entity, F.lit("[0-9]+|[^0-9]+"), F.lit(0))
@@ -149,7 +154,7 @@ def _rewritten(entity: Column, new: Column) -> Column:
             g.rlike("^[0-9]"), F.struct(F.concat(a["out"], F.substr(own, a["at"] + 1, F.length(g))).alias("out"),
                                         (a["at"] + F.length(g)).alias("at")))
         .otherwise(F.struct(F.concat(a["out"], g).alias("out"), a["at"].alias("at"))))["out"]
-    return (F.when(kind.isin("phone", "card", "ssn"), spread)
+    return (F.when(kind.isin("phone", "card", "ssn"), F.concat(spread, F.substr(own, n_digits + 1, F.length(own))))
             .when(kind == "email", F.when(entity == F.upper(entity), F.upper(plain)).otherwise(plain))
             .when(kind.isin("ip", "secret"), plain)
             .otherwise(F.concat_ws(" ", words[0], F.array_join(F.transform(
@@ -189,7 +194,7 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id",
     each = entities.select("entity", F.posexplode("parts").alias("i", "p")).select("entity", "i", "p.*")
     new = _distinct_surrogates(each.select("kind", "norm").distinct(), key)
     written = (each.join(new, ["kind", "norm"]).groupBy("entity")
-               .agg(F.array_sort(F.collect_list(F.struct("i", "kind", "new"))).alias("new"))
+               .agg(F.array_sort(F.collect_list(F.struct("i", "kind", "norm", "new"))).alias("new"))
                .select("entity", _rewritten(F.col("entity"), F.col("new")).alias("written")))
     by_doc = (found.join(written, "entity").groupBy(F.col("doc_id").alias("in_id"), F.col("hash").alias("in_hash"))
               .agg(F.array_sort(F.collect_set(F.struct("at", "written"))).alias("new")))

@@ -174,6 +174,19 @@ def test_surrogates_keep_kind_and_identity(spark):
     assert sum(card[-1::-2]) + sum(sum(divmod(2 * d, 10)) for d in card[-2::-2]) in range(0, 200, 10)
 
 
+def test_surrogates_never_run_out(spark):
+    """All passwords and addresses are made up for the test."""
+    texts = ["password=******** stays", *[f"password=*****{i}" for i in range(10)],
+             *[f"_@_.{end}" for end in ("com", "org", "net")]]
+    rows = surrogates.replace_personal_data(docs(spark, texts), "key").orderBy("doc_id").collect()
+    assert rows[0].text == texts[0] and rows[0].n_replaced == 0
+    new = [r.text for r in rows[1:]]
+    assert len(set(new)) == len(new) and not set(new) & set(texts)
+    kinds = spark.range(20).selectExpr("'latin-s' kind", "cast(id as string) norm", "cast(id as int) tries")
+    names = [r[0] for r in kinds.select(surrogates._surrogate("key")).collect()]
+    assert max(map(len, names)) == 3 * 22
+
+
 def test_languages_of_held_out_texts(spark, words):
     rng = random.Random(9)
     styles = {"xx": "aeiou", "yy": "krstp", "zz": "äöü"}
