@@ -17,20 +17,39 @@ from pyspark.sql import functions as F
 
 from starmart.sources.star_store import checkpointed
 
-MALE = ["Mr", "Herr", "Monsieur", "Señor", "Господин", "Κύριος"]
-FEMALE = ["Mrs", "Ms", "Miss", "Frau", "Madame", "Señora", "Госпожа", "Κυρία"]
+MALE = ["Mr", "MR", "Herr", "HERR", "Monsieur", "MONSIEUR", "Señor", "SEÑOR", "Господин", "ГОСПОДИН", "Κύριος"]
+FEMALE = ["Mrs", "MRS", "Ms", "Miss", "MISS", "Frau", "FRAU", "Madame", "MADAME", "Señora", "SEÑORA", "Госпожа",
+          "ГОСПОЖА", "Κυρία"]
+TITLES = "|".join([*MALE, *FEMALE, "Dr", "DR", "Prof", "PROF", "Professor", "PROFESSOR"])
+PASSWORD = "password|passwd|passphrase|passcode|pwd"
+TOKEN = "token|secret|api[_-]?key|access[_-]?key|secret[_-]?key|private[_-]?key|account[_-]?key"
+# What stands between the name of a credential and its value, as in code, JSON, YAML and shell.
+GIVEN = r"""["']?[ \t]*+(?:=>|:=|=|:)[ \t]*+"""
+# Particles stay as they are. A title or a credential after a name is no part of it.
+PARTICLES = "van|von|der|den|de|la|del|di|da|du|le|bin|al|el|ter|ten|zu"
+NAME = (rf"(?!(?:{TITLES}|(?i:{PASSWORD}|{TOKEN}))\b)(?:\p{{Lu}}\.|\p{{Lu}}(?= \p{{Lu}})"
+        r"|\p{Lu}(?:\p{L}++(?:['’-]\p{L}{2,})*+|(?:['’-]\p{L}{2,})++)(?![\w@]))")
 PATTERNS = {
     "email": r"(?<![\w.+-])[\w.+-]{1,64}@[\w-]{1,63}(?:\.[\w-]{1,63}){1,8}",
-    "secret": r'\b(?:AKIA|ASIA)[0-9A-Z]{16}\b|(?<=password=)(?=[^\s"]*[\p{L}0-9])[^\s"]{6,64}'
-              r'|(?<=token = ")[0-9A-Za-z]{16,80}(?=")',
-    "card": r"(?<![\d.+-])[3-6]\d{3}(?:[ -]?\d{4}){3}(?!\d)",
+    "secret": r"\b(?:AKIA|ASIA)[0-9A-Z]{16}\b"
+              rf"|(?i:{PASSWORD}){GIVEN}"
+              r"""(?:"(?=[^"\n]*[\p{L}0-9])[^"\n]++(?=")|'(?=[^'\n]*[\p{L}0-9])[^'\n]++(?=')"""
+              r"""|(?=[^\s"']*[\p{L}0-9])(?=[^\s"']{6}|[^\s"']*[0-9])[^\s"']*[^\s"'.,;:!?)])"""
+              rf"""|(?i:{TOKEN}){GIVEN}["']?(?=[\w+/=.~-]*[\p{{L}}0-9])[\w+/=.~-]{{16,}}""",
+    "card": r"(?<![\d.+-])(?:[3-6]\d{3}(?:[ -]?\d{4}){3}|3[47]\d{2}[ -]?\d{6}[ -]?\d{5})(?!\d)",
     "ip": r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?!\.?\d)",
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "phone": r"(?<![\w+(])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]?\d{4}(?!\d)"
              r"|(?<![\w+(])\+\d{1,3}(?:[ .-]?\d{2,4}){3,5}(?!\d)",
-    "person": r"\b(?:" + "|".join(MALE + FEMALE) + r")\b\.? \p{Lu}[\p{L}'-]{1,30}(?: \p{Lu}[\p{L}'-]{1,30})?",
+    "person": rf"\b(?:{TITLES}|MS(?= \p{{Lu}}{{2}}))\b\.? (?:(?:{PARTICLES}) )*{NAME}(?: ?(?:(?:{PARTICLES}) )*{NAME})*",
 }
 ANY = "(?U)" + "|".join(PATTERNS.values())
+# Words that may name a person again; the name of a credential is left for its own pattern.
+MENTION = r"\b\p{Lu}\p{L}++(?<!(?i:password|passwd|passphrase|passcode|pwd|token|secret|key))(?![\w@])"
+ANY_OR_MENTION = ANY + "|" + MENTION
+VALUE_OF = rf"""^(?i:{PASSWORD}|{TOKEN}){GIVEN}["']?"""
+TITLE = rf"(?U)^(?:{TITLES}|MS)\b\.? "
+NAME_PART = rf"(?U)\b(?!(?:{PARTICLES})\b)\p{{L}}+"
 # Syllables of made-up names, and the endings of given names by gender.
 SYLLABLES = {"latin": "bar del fen gor hal jen kol lar min nor pel ros san tor vel wen".split(),
              "cyrillic": "бар вел гор дан жар зин кол лар мир нов пет рос сав тор фед яр".split(),
@@ -53,7 +72,10 @@ def _laid_out(shape: Column, letters: Column, digits: Column) -> Column:
     start = F.struct(F.lit("").alias("out"), F.lit(0).alias("at"))
 
     def add(done: Column, run: Column) -> Column:
-        part = lambda s: F.substr(s, done["at"] % 24 + 1, F.length(run))
+        def part(stream: Column) -> Column:
+            long = F.when(F.length(run) > 40, F.repeat(stream, (F.length(run) / 64 + 2).cast("int"))).otherwise(stream)
+            return F.substr(long, done["at"] % 24 + 1, F.length(run))
+
         new = (F.when(run.rlike(r"^[0-9]"), part(digits))
                .when(run.rlike(r"^\p{Lu}"), F.upper(part(letters)))
                .when(run.rlike(r"^\p{L}"), part(letters)).otherwise(run))
@@ -73,7 +95,7 @@ def _with_check_digit(body: Column) -> Column:
 
 
 def _name(kind: Column, stream: Column, tries: Column) -> Column:
-    """A made-up name; ``kind`` is its script and m, f or s (surname)."""
+    """A made-up name; ``kind`` is its script and m, f, n (either) or s (surname)."""
     def pick(options: list[str], at: Column) -> Column:
         return F.element_at(F.array(*map(F.lit, options)),
                             F.conv(F.substr(stream, at, F.lit(1)), 16, 10).cast("int") + 1)
@@ -96,6 +118,7 @@ def _surrogate(key: str) -> Column:
     kind, norm, tries = F.col("kind"), F.col("norm"), F.col("tries")
     stream = _stream(key, kind, norm, tries)
     digits, letters = _digits(stream), F.translate(stream, "0123456789", "ghjkmnpqrs")
+    name = _name(kind, stream, tries)
     more = F.substr(letters, F.lit(1), F.greatest(tries - 2, F.lit(0)))
     size = F.length(norm) + F.greatest(tries - 9, F.lit(0))
     octets = [(F.conv(F.substring(stream, i, 4), 16, 10).cast("int") % 254 + 1).cast("string")
@@ -110,14 +133,16 @@ def _surrogate(key: str) -> Column:
                 F.substr(digits, F.lit(2), size - 1)))
             .when(kind == "secret", F.concat(F.regexp_extract(norm, "^(AKIA|ASIA|)", 1), _laid_out(
                 F.regexp_replace(norm, "^(AKIA|ASIA)", ""), letters, digits), more))
-            .otherwise(_name(kind, stream, tries)))
+            .when(kind.endswith("-i"), F.when(F.left(name, F.lit(1)) == norm, F.substring(name, 2, 1))
+                  .otherwise(F.left(name, F.lit(1))))
+            .otherwise(name))
 
 
 def _parts(entity: Column) -> Column:
     """The parts of an entity that are replaced: kind and plain form of each.
 
     Names are replaced word by word, so that a person named in full and by
-    surname alone stays the same person.
+    surname alone stays the same person. Initials get another letter.
     """
     digits = F.regexp_replace(entity, "[^0-9]", "")
     plain = {"email": F.lower(entity), "phone": F.when(F.length(digits) > 10, F.right(digits, F.lit(10)))
@@ -126,23 +151,29 @@ def _parts(entity: Column) -> Column:
         entity.rlike("(?U)^(?:" + PATTERNS[kind] + ")$"), F.array(F.struct(
             F.lit(kind).alias("kind"), plain.get(kind, entity).alias("norm")))).otherwise(rest),
         ["phone", "ssn", "ip", "card", "email"], F.array(F.struct(
-            F.lit("secret").alias("kind"), entity.alias("norm"))))
-    words = F.split(entity, " ")
-    script = F.when(words[1].rlike(r"^\p{IsCyrillic}"), "cyrillic").when(
-        words[1].rlike(r"^\p{IsGreek}"), "greek").otherwise("latin")
-    gender = F.when(F.rtrim(words[0], F.lit(".")).isin(MALE), "-m").otherwise("-f")
-    names = F.transform(F.slice(words, 2, 2), lambda w, i: F.struct(
-        F.concat(script, F.when(i == F.size(words) - 2, "-s").otherwise(gender)).alias("kind"),
-        F.lower(w).alias("norm")))
+            F.lit("secret").alias("kind"), F.regexp_replace(entity, VALUE_OF, "").alias("norm"))))
+    name = F.regexp_replace(entity, TITLE, "")
+    words = F.regexp_extract_all(name, F.lit(NAME_PART), F.lit(0))
+    n_last = F.size(F.regexp_extract_all(F.substring_index(name, " ", -1), F.lit(NAME_PART), F.lit(0)))
+    script = F.when(words[0].rlike(r"^\p{IsCyrillic}"), "cyrillic").when(
+        words[0].rlike(r"^\p{IsGreek}"), "greek").otherwise("latin")
+    title = F.regexp_extract(entity, r"^\p{L}+", 0)
+    gender = F.when(title.isin(MALE), "-m").when(title.isin([*FEMALE, "MS"]), "-f").otherwise("-n")
+    names = F.transform(words, lambda w, i: F.struct(
+        F.concat(script, F.when(F.length(w) == 1, "-i").when(i >= F.size(words) - n_last, "-s").otherwise(gender))
+        .alias("kind"), F.lower(w).alias("norm")))
     return F.when(entity.rlike("(?U)^(?:" + PATTERNS["person"] + ")$"), names).otherwise(one)
 
 
+def _cased(old: Column, name: Column) -> Column:
+    return F.when(old == F.upper(old), F.upper(name)).otherwise(F.initcap(name))
+
+
 def _rewritten(entity: Column, new: Column) -> Column:
     """The entity as written, with the surrogates of its parts in their places."""
-    def cased(old: Column, name: Column) -> Column:
-        return F.when(old == F.upper(old), F.upper(name)).otherwise(F.initcap(name))
-
-    words = F.split(entity, " ")
+    title = F.regexp_extract(entity, TITLE, 0)
+    name = F.regexp_replace(entity, TITLE, "")
+    words = F.regexp_extract_all(name, F.lit(NAME_PART), F.lit(0))
     kind, plain = new[0]["kind"], new[0]["new"]
     n_digits = F.length(F.regexp_replace(entity, "[^0-9]", ""))
     n = n_digits - F.length(new[0]["norm"])
@@ -156,9 +187,11 @@ def _rewritten(entity: Column, new: Column) -> Column:
         .otherwise(F.struct(F.concat(a["out"], g).alias("out"), a["at"].alias("at"))))["out"]
     return (F.when(kind.isin("phone", "card", "ssn"), F.concat(spread, F.substr(own, n_digits + 1, F.length(own))))
             .when(kind == "email", F.when(entity == F.upper(entity), F.upper(plain)).otherwise(plain))
-            .when(kind.isin("ip", "secret"), plain)
-            .otherwise(F.concat_ws(" ", words[0], F.array_join(F.transform(
-                new, lambda p, i: cased(words[i + 1], p["new"])), " "))))
+            .when(kind == "ip", plain)
+            .when(kind == "secret", F.concat(F.regexp_extract(entity, VALUE_OF, 0), plain))
+            .otherwise(F.concat(title, F.array_join(F.zip_with(
+                F.split(name, NAME_PART, -1), F.transform(new, lambda p, i: _cased(words[i], p["new"])),
+                lambda gap, w: F.concat(gap, F.coalesce(w, F.lit("")))), ""))))
 
 
 def _distinct_surrogates(parts: DataFrame, key: str) -> DataFrame:
@@ -176,32 +209,56 @@ def _distinct_surrogates(parts: DataFrame, key: str) -> DataFrame:
                              (F.col("tries") + F.col("taken").cast("int")).alias("tries"))
 
 
+def _with_gender(each: DataFrame) -> DataFrame:
+    """Given names after a title for either gender take the one they have elsewhere."""
+    known = (each.where(F.col("kind").rlike("-[mf]$"))
+             .groupBy(F.regexp_replace("kind", "-[mf]$", "-n").alias("kind"), "norm").agg(F.max("kind").alias("known")))
+    return each.join(known, ["kind", "norm"], "left").select(
+        "entity", "i", F.coalesce("known", "kind").alias("kind"), "norm")
+
+
 def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id",
                           text_col: str = "text") -> DataFrame:
     """One row per row of ``docs``: doc_id, text with surrogates, n_replaced.
 
     Replaced are e-mail addresses, phone, card and social security numbers, IP
-    addresses, names after a title, and credentials (access keys, passwords and
-    tokens). Other text stays as it is. NULL texts stay NULL with nothing
-    replaced; NULL ids and repeated rows pass through.
+    addresses, names after a title and their words wherever else the document
+    has them, and credentials (access keys, passwords and tokens). Other text
+    stays as it is. NULL texts stay NULL with nothing replaced; NULL ids and
+    repeated rows pass through.
     """
     text = F.col(text_col)
     rows = docs.select(F.col(id_col).alias("doc_id"), text.alias("text"), F.xxhash64(text).alias("hash"))
-    found = (rows.select("doc_id", "hash", F.posexplode(F.regexp_extract_all("text", F.lit(ANY), F.lit(0)))
-                         .alias("at", "entity")))
-    found = checkpointed(found)
-    entities = found.select("entity").distinct().withColumn("parts", _parts(F.col("entity")))
-    each = entities.select("entity", F.posexplode("parts").alias("i", "p")).select("entity", "i", "p.*")
-    new = _distinct_surrogates(each.select("kind", "norm").distinct(), key)
-    written = (each.join(new, ["kind", "norm"]).groupBy("entity")
+    named = F.col("text").rlike(rf"(?:{TITLES}|MS)\.? ")
+    found = checkpointed(rows.select("doc_id", "hash", named.alias("named"), F.posexplode(
+        F.when(named, F.regexp_extract_all("text", F.lit(ANY_OR_MENTION), F.lit(0)))
+        .otherwise(F.regexp_extract_all("text", F.lit(ANY), F.lit(0)))).alias("at", "entity")).withColumn("mention", F.col("entity").rlike(r"^\p{L}+$")
+                                           & ~F.col("entity").rlike("^(?:AKIA|ASIA)[A-Z]{16}$")))
+    whole, mentions = found.where("not mention"), found.where("mention")
+    entities = whole.select("entity").distinct().withColumn("parts", _parts(F.col("entity")))
+    each = _with_gender(entities.select("entity", F.posexplode("parts").alias("i", "p")).select("entity", "i", "p.*"))
+    parts, initial = each.select("kind", "norm").distinct(), F.col("kind").endswith("-i")
+    new = _distinct_surrogates(parts.where(~initial), key).unionByName(
+        parts.where(initial).withColumn("tries", F.lit(0)).select("kind", "norm", _surrogate(key).alias("new")))
+    each = each.join(new, ["kind", "norm"])
+    written = (each.groupBy("entity")
                .agg(F.array_sort(F.collect_list(F.struct("i", "kind", "norm", "new"))).alias("new"))
                .select("entity", _rewritten(F.col("entity"), F.col("new")).alias("written")))
-    by_doc = (found.join(written, "entity").groupBy(F.col("doc_id").alias("in_id"), F.col("hash").alias("in_hash"))
-              .agg(F.array_sort(F.collect_set(F.struct("at", "written"))).alias("new")))
-    gaps = F.split("text", ANY, -1)
+    names = (whole.join(each.where(F.col("kind").rlike("-[mfns]$")), "entity")
+             .groupBy(F.col("doc_id").alias("in_id"), F.col("hash").alias("in_hash"), "norm")
+             .agg(F.min(F.struct("kind", "new"))["new"].alias("new")))
+    again = mentions.join(names, F.col("doc_id").eqNullSafe(F.col("in_id")) & (F.col("hash") == F.col("in_hash"))
+                          & (F.lower("entity") == F.col("norm")), "left").withColumn(
+        "written", _cased(F.col("entity"), F.col("new")))
+    columns = ["doc_id", "hash", "named", "at", F.coalesce("written", "entity").alias("written"),
+               F.col("written").isNotNull().alias("replaced")]
+    by_doc = (whole.join(written, "entity").select(*columns).unionByName(again.select(*columns))
+              .groupBy(F.col("doc_id").alias("in_id"), F.col("hash").alias("in_hash"), F.col("named"))
+              .agg(F.array_sort(F.collect_set(F.struct("at", "written", "replaced"))).alias("new")))
+    gaps = F.when(F.col("named"), F.split("text", ANY_OR_MENTION, -1)).otherwise(F.split("text", ANY, -1))
     filled = F.array_join(F.flatten(F.zip_with(gaps, F.col("new.written"), lambda gap, w: F.array(
         gap, F.coalesce(w, F.lit(""))))), "")
     return rows.join(by_doc, F.col("doc_id").eqNullSafe(F.col("in_id"))
                      & (F.col("hash") == F.col("in_hash")), "left").select(
         "doc_id", F.when(F.col("new").isNull(), F.col("text")).otherwise(filled).alias("text"),
-        F.coalesce(F.size("new"), F.lit(0)).cast("long").alias("n_replaced"))
+        F.coalesce(F.size(F.filter("new.replaced", lambda x: x)), F.lit(0)).cast("long").alias("n_replaced"))

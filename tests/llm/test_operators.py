@@ -187,6 +187,29 @@ def test_surrogates_never_run_out(spark):
     assert max(map(len, names)) == 3 * 22
 
 
+def test_surrogates_of_long_names_and_other_spellings(spark):
+    """All names, numbers and credentials are made up for the test."""
+    texts = ["Mr John Michael Smith and Dr J. Smith's wife. Later John met Smith-Jones, Smith and Frau von Ahlen.",
+             'password: hunter2, "passwd": "two words" TOKEN="' + "aB3" * 40 + '" pwd=' + "x7" * 50 + " api_key: " + "k9" * 12,
+             "Card 3782 822463 10005 or 378282246310005.", "John Smith has no title here. password: ****",
+             "Господин Иван Петров ждёт. Петров ушёл."]
+    rows = surrogates.replace_personal_data(docs(spark, texts), "key").orderBy("doc_id").collect()
+    got = [r.text for r in rows]
+    for old in ("John", "Michael", "Smith", "J.", "Ahlen"):
+        assert old not in got[0]
+    words = got[0].replace("'s", "").replace("-", " ").replace(",", "").split()
+    assert words[3] == words[7] == words[12] == words[14] and words[1] == words[10], got[0]
+    assert "Frau von " in got[0] and " wife. Later " in got[0]
+    for old in ("hunter", "two", "words", "aB3", "x7x7", "k9k9"):
+        assert old not in got[1]
+    assert len(got[1]) == len(texts[1]) and got[1].startswith("password: ") and rows[1].n_replaced == 5
+    first, second = got[2][5:22].replace(" ", ""), got[2][26:41]
+    assert first == second != "378282246310005"
+    assert got[3] == texts[3]
+    russian = got[4].replace(".", "").split()
+    assert russian[0] == "Господин" and russian[2] == russian[4] != "Петров" and russian[1] != "Иван"
+
+
 def test_languages_of_held_out_texts(spark, words):
     rng = random.Random(9)
     styles = {"xx": "aeiou", "yy": "krstp", "zz": "äöü"}
