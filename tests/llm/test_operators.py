@@ -7,6 +7,7 @@ import itertools
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -251,3 +252,21 @@ def test_model_prefers_text_like_its_training_texts(spark, words):
     assert got[28].score / 201 > got[31].score / 181 and got[32].n_tokens == 1 and got[32].held_out
 
 
+
+
+def test_model_learns_from_every_window_and_subword(monkeypatch):
+    n = 3000
+    row = {"sizes": [n], "held": [False], "ids": np.arange(n, dtype=np.int32).tobytes(),
+           "pieces": np.arange(n, dtype=np.uint16).tobytes(), "n_pieces": np.ones(n, np.int32).tobytes()}
+    batch = pa.RecordBatch.from_pylist([row])
+    stream, rank = lm_scoring.Stream(row), np.arange(lm_scoring.SUBWORDS)
+    seen, inputs = set(), set()
+
+    def train(model, stream, at):
+        seen.update(at[:, lm_scoring.CONTEXT:].ravel().tolist())
+        inputs.update(model.forward(stream, at)[0].ravel().tolist())
+
+    monkeypatch.setattr(lm_scoring.AttentionLm, "train", train)
+    for turn in range(lm_scoring.TRAIN_ROUNDS):
+        list(lm_scoring._train(rank, None, turn)([batch]))
+    assert seen - {-1} == set(range(len(stream.tokens))) and len(inputs) == n + 1
