@@ -140,8 +140,15 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that repeat no ten-word passage of a benchmark item."""
-    found = find_passages(docs, _table(spark, folder, "benchmark")).where("n_hit > 0")
+    """Documents that repeat no ten-word passage of a benchmark item.
+
+    A shorter item is no passage; it counts only as the whole text of a document.
+    """
+    # Items are named by their number of words, which tells short ones in the result.
+    n_words = F.size(F.regexp_extract_all("text", F.lit(r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"), F.lit(0)))
+    items = _table(spark, folder, "benchmark").where("item_id is not null").select(n_words.alias("item_id"), "text")
+    found = find_passages(docs, items).where(F.exists(
+        "items", lambda n: (n.cast("int") >= 10) | (n.cast("int") == F.col("n_words"))))
     leaked = found.select(F.col("doc_id").alias("leaked_id")).distinct()
     return docs.join(leaked, F.col("doc_id").eqNullSafe(F.col("leaked_id")), "left_anti")
 

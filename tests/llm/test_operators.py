@@ -16,6 +16,7 @@ from starmart.llm import (
     bpe_codec,
     components,
     jaccard_join,
+    jobs,
     language_id,
     line_dedup,
     lm_scoring,
@@ -270,3 +271,12 @@ def test_model_learns_from_every_window_and_subword(monkeypatch):
     for turn in range(lm_scoring.TRAIN_ROUNDS):
         list(lm_scoring._train(rank, None, turn)([batch]))
     assert seen - {-1} == set(range(len(stream.tokens))) and len(inputs) == n + 1
+
+
+def test_short_benchmark_items_remove_only_whole_texts(spark, tmp_path):
+    long = "one two three four five six seven eight nine ten"
+    spark.createDataFrame([("a", "Paris"), ("b", long)], "item_id string, text string").write.parquet(
+        str(tmp_path / "benchmark.parquet"))
+    table = docs(spark, ["We saw Paris in spring", "paris!", "so " + long + " it is", "Paris Paris", None])
+    kept = jobs.without_benchmark_passages(spark, table, str(tmp_path)).collect()
+    assert sorted(r.doc_id for r in kept) == [1, 4, 5]
