@@ -125,18 +125,24 @@ def without_common_lines(spark: SparkSession, docs: DataFrame, folder: str) -> D
     return drop_common_lines(docs).select(*docs.columns)
 
 
+def _by_content(docs: DataFrame) -> DataFrame:
+    """``docs`` with a hash of id and text as their id, for ids that are NULL or not unique."""
+    return docs.withColumn("doc_id", F.xxhash64("doc_id", "text"))
+
+
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near duplicates: the one with the smallest id.
 
     Near duplicates share 80 in 100 of their five-word runs. Of repeated rows one
-    stays; documents with a NULL id stay unless a group's other member has one.
+    stays; a document with a NULL id stays only if no other of its group has an id.
     """
-    groups = near_duplicate_groups(docs, width=5, percent=80)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(
-        F.col("doc_id").alias("kept_id")).distinct()
-    again = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.lit(1)))
-    return (docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
-            .withColumn("copy", again).where("copy = 1 or doc_id is null").select(*docs.columns))
+    groups = near_duplicate_groups(_by_content(docs), width=5, percent=80).select(
+        F.col("doc_id").alias("row_key"), "component_id").distinct()
+    keyed = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key"))["row_key"]
+    kept = (keyed.select("row_key", "doc_id").join(groups, "row_key").groupBy("component_id")
+            .agg(first.alias("row_key")).select("row_key"))
+    return keyed.join(kept, "row_key", "left_semi").dropDuplicates(["row_key"]).select(*docs.columns)
 
 
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -147,10 +153,10 @@ def without_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str
     # Items are named by their number of words, which tells short ones in the result.
     n_words = F.size(F.regexp_extract_all("text", F.lit(r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"), F.lit(0)))
     items = _table(spark, folder, "benchmark").where("item_id is not null").select(n_words.alias("item_id"), "text")
-    found = find_passages(docs, items).where(F.exists(
+    found = find_passages(_by_content(docs), items).where(F.exists(
         "items", lambda n: (n.cast("int") >= 10) | (n.cast("int") == F.col("n_words"))))
     leaked = found.select(F.col("doc_id").alias("leaked_id")).distinct()
-    return docs.join(leaked, F.col("doc_id").eqNullSafe(F.col("leaked_id")), "left_anti")
+    return docs.join(leaked, F.xxhash64("doc_id", "text") == F.col("leaked_id"), "left_anti")
 
 
 def encoded(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

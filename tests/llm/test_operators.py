@@ -280,3 +280,16 @@ def test_short_benchmark_items_remove_only_whole_texts(spark, tmp_path):
     table = docs(spark, ["We saw Paris in spring", "paris!", "so " + long + " it is", "Paris Paris", None])
     kept = jobs.without_benchmark_passages(spark, table, str(tmp_path)).collect()
     assert sorted(r.doc_id for r in kept) == [1, 4, 5]
+
+
+def test_documents_without_unique_ids_are_judged_by_their_text(spark, words, tmp_path):
+    texts = [" ".join(words[i:i + 40]) for i in (0, 50, 100, 150)]
+    rows = [(None, texts[0]), (None, texts[0]), (None, texts[1]), (7, texts[1]), (8, texts[2]), (8, texts[3]),
+            (9, texts[3]), (8, texts[2])]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in jobs.one_of_each_group(spark, table, "").collect()]
+    assert sorted(kept, key=str) == sorted([rows[0], rows[3], rows[4], rows[5]], key=str)
+    spark.createDataFrame([("a", texts[0])], "item_id string, text string").write.parquet(
+        str(tmp_path / "benchmark.parquet"))
+    kept = [tuple(r) for r in jobs.without_benchmark_passages(spark, table, str(tmp_path)).collect()]
+    assert sorted(kept, key=str) == sorted(rows[2:], key=str)
