@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.llm.bpe_codec import encode_decode
+from starmart.llm.exact_dedup import exact_duplicates
 from starmart.llm.jaccard_join import near_duplicate_groups
 from starmart.llm.language_id import identify_language, learn_profiles
 from starmart.llm.line_dedup import drop_common_lines
@@ -164,3 +165,9 @@ def encoded(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     coded = encode_decode(docs, tokenizer_path("word_bpe_49k.json"))
     return coded.select("doc_id", (F.length("token_ids") / 4).cast("long").alias("n_tokens"),
                         "token_ids")
+
+
+def document_exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the one that stays of its equal texts."""
+    return exact_duplicates(_table(spark, folder, "documents")).select(
+        "doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
