@@ -7,6 +7,7 @@ returns the operator's result in short form: ids, counts and digests.
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -100,9 +101,13 @@ def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def documents_with_surrogates(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents with surrogates for personal data and credentials."""
+    """Documents with surrogates for personal data and credentials.
+
+    ``SURROGATE_KEY`` keeps surrogates the same from run to run. Without it every run
+    draws a key of its own, so that nobody can compute the surrogate of a guessed value.
+    """
     return replace_personal_data(_table(spark, folder, "documents"),
-                                 os.environ.get("SURROGATE_KEY", "change-me"))
+                                 os.environ.get("SURROGATE_KEY") or secrets.token_hex(16))
 
 
 def document_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
@@ -122,7 +127,10 @@ def of_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def without_common_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without the lines that many of them share."""
+    """Documents without the lines that many of them share.
+
+    A NULL text becomes empty; repeated rows are treated alike and stay.
+    """
     return drop_common_lines(docs).select(*docs.columns)
 
 
@@ -138,12 +146,14 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> Data
     stays; a document with a NULL id stays only if no other of its group has an id.
     """
     groups = near_duplicate_groups(_by_content(docs), width=5, percent=80).select(
-        F.col("doc_id").alias("row_key"), "component_id").distinct()
-    keyed = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key"))["row_key"]
-    kept = (keyed.select("row_key", "doc_id").join(groups, "row_key").groupBy("component_id")
-            .agg(first.alias("row_key")).select("row_key"))
-    return keyed.join(kept, "row_key", "left_semi").dropDuplicates(["row_key"]).select(*docs.columns)
+        F.col("doc_id").alias("key"), "component_id").distinct()
+    # The row travels in one column, so that its own names can't meet those used here.
+    keyed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), "doc_id",
+                        F.xxhash64("doc_id", "text").alias("key"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "key"))["key"]
+    kept = (keyed.select("key", "doc_id").join(groups, "key").groupBy("component_id")
+            .agg(first.alias("key")).select("key"))
+    return keyed.join(kept, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
 
 
 def without_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -156,12 +166,16 @@ def without_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str
     items = _table(spark, folder, "benchmark").where("item_id is not null").select(n_words.alias("item_id"), "text")
     found = find_passages(_by_content(docs), items).where(F.exists(
         "items", lambda n: (n.cast("int") >= 10) | (n.cast("int") == F.col("n_words"))))
-    leaked = found.select(F.col("doc_id").alias("leaked_id")).distinct()
-    return docs.join(leaked, F.xxhash64("doc_id", "text") == F.col("leaked_id"), "left_anti")
+    keyed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"),
+                        F.xxhash64("doc_id", "text").alias("key"))
+    return keyed.join(found.select(F.col("doc_id").alias("key")), "key", "left_anti").select("row.*")
 
 
 def encoded(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of every document, packed for training shards."""
+    """Token ids of every document, packed for training shards.
+
+    A NULL or empty text has no ids; repeated rows are encoded each.
+    """
     coded = encode_decode(docs, tokenizer_path("word_bpe_49k.json"))
     return coded.select("doc_id", (F.length("token_ids") / 4).cast("long").alias("n_tokens"),
                         "token_ids")

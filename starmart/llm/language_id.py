@@ -17,52 +17,69 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DIMENSIONS = 1024
-CLASSES = 1024  # letters further apart than this may share a vector
 TEXTS_AT_ONCE = 32
-PIECE_CHARS = 1 << 20
+PIECE_CHARS = 1 << 17
+GROUPS_AT_ONCE = 4096
 UNKNOWN = "und"
+BITS = 21  # of a code point
 
 
 @lru_cache(maxsize=1)
 def _letters() -> np.ndarray:
-    """The class of each code point: 0 for all but letters, case ignored."""
-    table = np.zeros(0x110000, np.int32)
-    for code in range(0x110000):
-        letter = chr(code)
-        if letter.isalpha():
-            table[code] = ord(letter.lower()[0]) % (CLASSES - 1) + 1
-    return table
+    """The letter of each code point: 0 for all but letters, case ignored."""
+    return np.array([ord(chr(code).lower()[0]) if chr(code).isalpha() else 0 for code in range(0x110000)], np.int64)
 
 
-@lru_cache(maxsize=1)
-def _letter_vectors() -> list[np.ndarray]:
-    """The letter vectors as they stand first, second and third in a group."""
-    plain = np.random.default_rng(7).choice(np.array([-1, 1], np.int8), (CLASSES, DIMENSIONS))
-    return [np.roll(plain, shift, axis=1) for shift in (2, 1, 0)]
+def _letter_vectors(letters: np.ndarray) -> np.ndarray:
+    """A row of random +1 and -1 for each letter, always the same for one letter."""
+    x = (letters.astype(np.uint64)[:, None] << np.uint64(8)) + np.arange(DIMENSIONS // 64, dtype=np.uint64)
+    for _ in range(3):
+        x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    x ^= x >> np.uint64(32)
+    return np.unpackbits(x.view(np.uint8), axis=1).astype(np.int8) * 2 - 1
 
 
-def _groups(text: str) -> np.ndarray:
+def _groups(text: str) -> Iterator[np.ndarray]:
     """Codes of all three-letter groups; other signs between words count as one gap."""
-    parts = []
     for start in range(0, len(text), PIECE_CHARS):
         piece = text[max(0, start - 2):start + PIECE_CHARS]
         found = _letters()[np.frombuffer(piece.encode("utf-32-le"), "<u4")]
         found = np.r_[0, found, 0]
         found = found[np.r_[True, (found[1:] != 0) | (found[:-1] != 0)]]
-        codes = (found[:-2] << 20) | (found[1:-1] << 10) | found[2:]
-        parts.append(codes[found[1:-1] != 0])
-    return np.concatenate(parts) if parts else np.empty(0, np.int32)
+        codes = (found[:-2] << 2 * BITS) | (found[1:-1] << BITS) | found[2:]
+        yield codes[found[1:-1] != 0]
+
+
+def _add_groups(out: np.ndarray, codes: list[np.ndarray], owners: list[int]) -> None:
+    """Add the vectors of all groups to their texts' rows, a bounded number of groups at a time."""
+    known, place = np.unique(np.concatenate(codes), return_inverse=True)
+    owner = np.repeat(owners, [len(c) for c in codes])
+    counts = np.bincount(owner * len(known) + place, minlength=len(out) * len(known)).reshape(len(out), -1)
+    for start in range(0, len(known), GROUPS_AT_ONCE):
+        part = known[start:start + GROUPS_AT_ONCE]
+        places = np.stack([part >> 2 * BITS, (part >> BITS) & ((1 << BITS) - 1), part & ((1 << BITS) - 1)])
+        letters, row = np.unique(places, return_inverse=True)
+        vectors = _letter_vectors(letters)
+        first, second, third = row.reshape(places.shape)
+        bound = np.roll(vectors, 2, axis=1)[first] * np.roll(vectors, 1, axis=1)[second] * vectors[third]
+        out += counts[:, start:start + GROUPS_AT_ONCE].astype(np.float32) @ bound.astype(np.float32)
 
 
 def text_vectors(texts: list[str]) -> np.ndarray:
     """One row per text: the sum of its group vectors; zero if it has no letter."""
-    codes = [_groups(t) for t in texts]
-    known, place = np.unique(np.concatenate(codes), return_inverse=True)
-    owner = np.repeat(np.arange(len(texts)), [len(c) for c in codes])
-    counts = np.bincount(owner * len(known) + place, minlength=len(texts) * len(known))
-    first, second, third = _letter_vectors()
-    bound = first[known >> 20] * second[(known >> 10) & 1023] * third[known & 1023]
-    return counts.reshape(len(texts), len(known)).astype(np.float32) @ bound.astype(np.float32)
+    out = np.zeros((len(texts), DIMENSIONS), np.float32)
+    codes, owners, held = [], [], 0
+    for owner, text in enumerate(texts):
+        for found in _groups(text):
+            codes.append(found)
+            owners.append(owner)
+            held += len(found)
+            if held > PIECE_CHARS:
+                _add_groups(out, codes, owners)
+                codes, owners, held = [], [], 0
+    if held:
+        _add_groups(out, codes, owners)
+    return out
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:

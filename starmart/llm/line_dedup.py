@@ -65,4 +65,4 @@ def drop_common_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5,
     return found.select(
         *[(kept if c == text_col else F.col(f"row.`{c}`")).alias(c) for c in own],
         n_lines.cast("long").alias("n_lines"),
-        F.coalesce(F.size("gone"), F.lit(0)).cast("long").alias("n_dropped"))
+        F.coalesce(F.array_size("gone"), F.lit(0)).cast("long").alias("n_dropped"))

@@ -65,8 +65,8 @@ def _features(text: str) -> np.ndarray:
     starts = np.flatnonzero(~gap & np.r_[True, gap[:-1]])
     if len(starts):
         mixed = np.where(gap, 0, (codes + 1) * (codes + 0x9E3779B1))
-        place = np.arange(len(codes)) - np.repeat(starts, np.diff(np.r_[starts, len(codes)])) \
-            if starts[0] == 0 else np.arange(len(codes))
+        place = np.arange(len(codes))
+        place[starts[0]:] -= np.repeat(starts, np.diff(np.r_[starts, len(codes)]))
         words = np.add.reduceat(mixed * (place % 61 + 3), starts)
         word_owner = owner[starts]
         count = np.maximum(np.bincount(word_owner, minlength=n), 1)
@@ -162,7 +162,8 @@ def _bags(most: int):
             for label, text in zip(batch.column(0), batch.column(1)):
                 found = passage_features(text.as_py() or "")
                 if len(found) > most:
-                    found = found[np.linspace(0, len(found) - 1, most).astype(int)]
+                    starts = np.arange(most) * len(found) // most
+                    found = np.add.reduceat(found, starts) / np.diff(np.r_[starts, len(found)])[:, None]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([label.as_py()], pa.int32()),
                      pa.array([found.astype("<f2").tobytes()], pa.binary())],
@@ -176,8 +177,8 @@ def train_quality(docs: DataFrame, labels: DataFrame, per_label: int = 2500,
     """Fit the model to labelled documents (``labels``: the id column and ``quality``).
 
     At most ``per_label`` documents of each label take part, those with the
-    smallest hash of their id, each with up to ``most_passages`` passages spread
-    evenly over the text. NULL labels and labels without a document are left
+    smallest hash of their id. All their passages count: a text with more than
+    ``most_passages`` trains with the means of that many runs of neighbouring ones. NULL labels and labels without a document are left
     out; of several labels of one document the highest counts.
     """
     known = (labels.where(F.col("quality").isin(0, 1))
@@ -186,9 +187,9 @@ def train_quality(docs: DataFrame, labels: DataFrame, per_label: int = 2500,
     chosen = [known.where(F.col("label") == k).orderBy(mixed, "labelled").limit(per_label)
               for k in (0, 1)]
     # A broadcast of at most 2 * per_label rows.
-    sample = (docs.join(F.broadcast(chosen[0].unionByName(chosen[1])),
-                        F.col(id_col) == F.col("labelled"))
-              .select(F.col("label").cast("int").alias("label"), F.col(text_col).alias("text")))
+    sample = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+              .join(F.broadcast(chosen[0].unionByName(chosen[1])), F.col("id") == F.col("labelled"))
+              .select(F.col("label").cast("int").alias("label"), "text"))
     rows = sample.mapInArrow(_bags(most_passages), "label int, bag binary").collect()
     model = AttentionModel()
     if not rows:

@@ -261,4 +261,4 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id",
     return rows.join(by_doc, F.col("doc_id").eqNullSafe(F.col("in_id"))
                      & (F.col("hash") == F.col("in_hash")), "left").select(
         "doc_id", F.when(F.col("new").isNull(), F.col("text")).otherwise(filled).alias("text"),
-        F.coalesce(F.size(F.filter("new.replaced", lambda x: x)), F.lit(0)).cast("long").alias("n_replaced"))
+        F.coalesce(F.array_size(F.filter("new.replaced", lambda x: x)), F.lit(0)).cast("long").alias("n_replaced"))
