@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.components import connected_components
+from starmart.llm.scratch import free_shuffles
 from starmart.sources.star_store import checkpointed
 
 CHUNK_SETS = 2000
@@ -275,8 +276,8 @@ def _similar_pairs(percent: int):
     return run
 
 
-def _linked(pairs: DataFrame, docs: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
-    """The pairs (a, b) of nodes that are similar, compared element by element."""
+def _tokens_of(pairs: DataFrame, docs: DataFrame, sets: DataFrame, width: int) -> DataFrame:
+    """(node, tokens): the elements of every set that ``pairs`` (a, b) name."""
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     # One document per needed set; whole texts move once, by document.
     holders = (sets.join(wanted, "node").groupBy("node")
@@ -286,10 +287,35 @@ def _linked(pairs: DataFrame, docs: DataFrame, sets: DataFrame, width: int, perc
         holders, F.col("doc_id").eqNullSafe(F.col("in_id")) & (F.col("text_hash") == F.col("hash")))
     tokens = checkpointed(texts.select("node", "text").mapInArrow(
         _tokens(width), "node long, tokens binary").dropDuplicates(["node"]))
-    return checkpointed(
-        pairs.join(tokens.select(F.col("node").alias("a"), F.col("tokens").alias("a_tokens")), "a")
-        .join(tokens.select(F.col("node").alias("b"), F.col("tokens").alias("b_tokens")), "b")
+    free_shuffles(docs.sparkSession)
+    return tokens
+
+
+def _linked(pairs: DataFrame, tokens: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) of nodes that are similar, compared element by element."""
+    # Leaders come last: their sets then join many pairs without being copied for each.
+    linked = checkpointed(
+        pairs.join(tokens.select(F.col("node").alias("b"), F.col("tokens").alias("b_tokens")), "b")
+        .join(tokens.select(F.col("node").alias("a"), F.col("tokens").alias("a_tokens")), "a")
         .select("a", "b", "a_tokens", "b_tokens").mapInArrow(_similar_pairs(percent), "a long, b long"))
+    free_shuffles(pairs.sparkSession)
+    return linked
+
+
+def _joined_to_leaders(near: DataFrame, tokens: DataFrame, percent: int) -> DataFrame:
+    """(node, root) after comparing sets with the leaders (a) that their sketches are near.
+
+    Each set meets its nearest leader first. The other leaders are compared only where
+    those links have not joined them with the set already.
+    """
+    nearest = near.groupBy("b").agg(F.min(F.struct("apart", "a")).alias("n")).select("n.a", "b")
+    joined = checkpointed(connected_components(_linked(nearest, tokens, percent)))
+    roots = {c: joined.select(F.col("node").alias(c), F.col("root").alias(f"{c}_root")) for c in "ab"}
+    others = (near.select("a", "b").join(nearest, ["a", "b"], "left_anti")
+              .join(roots["a"], "a", "left").join(roots["b"], "b", "left")
+              .where(~F.coalesce(F.col("a_root") == F.col("b_root"), F.lit(False))).select("a", "b"))
+    links = _linked(others, tokens, percent)
+    return checkpointed(connected_components(joined.toDF("a", "b").unionByName(links)))
 
 
 def _roots(docs: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFrame:
@@ -309,15 +335,16 @@ def _roots(docs: DataFrame, sets: DataFrame, width: int, percent: int) -> DataFr
         .select("leader", "node", "n", "sketch", "leader_sketch", "n_leader")
         .mapInArrow(_distances(percent),
                     "leader long, node long, n long, n_leader long, apart long, sketch binary"))
-    near = placed.where(similar(F.col("n"), F.col("n_leader"), F.col("apart"), percent))
-    to_leader = _linked(near.select(F.col("leader").alias("a"), F.col("node").alias("b")),
-                        docs, sets, width, percent)
-    joined = checkpointed(connected_components(to_leader))
+    free_shuffles(docs.sparkSession)
+    near = placed.where(similar(F.col("n"), F.col("n_leader"), F.col("apart"), percent)).select(
+        F.col("leader").alias("a"), F.col("node").alias("b"), "apart")
+    joined = _joined_to_leaders(near, _tokens_of(near, docs, sets, width), percent)
     # Groups that met no leader of their own are first joined through one of their
     # sets, so that the pairs within them need no comparison afterwards.
     for every in (False, True):
         pairs = checkpointed(_pairs_of_leaders(placed, joined, percent, every))
-        links = _linked(pairs, docs, sets, width, percent)
+        free_shuffles(docs.sparkSession)
+        links = _linked(pairs, _tokens_of(pairs, docs, sets, width), percent)
         joined = checkpointed(connected_components(joined.toDF("a", "b").unionByName(links)))
     return joined
 

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import gc
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from starmart.sources.star_store import work_root
 
@@ -28,3 +29,13 @@ class Scratch:
         """Remove the tables; frames that read them must have been computed."""
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.folder)
         path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def free_shuffles(spark: SparkSession) -> None:
+    """Let go of the shuffle files behind tables that are already stored.
+
+    Spark deletes them once the driver's JVM finds that nothing refers to them any
+    more, which can take until its memory is full. Python's own references go first.
+    """
+    gc.collect()
+    spark._jvm.System.gc()
