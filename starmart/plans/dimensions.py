@@ -102,12 +102,14 @@ def map_product(products: DataFrame, dim_sup: DataFrame) -> DataFrame:
     return mapped.join(suppliers, "_first_supplier", "left").drop("_first_supplier")
 
 
+def checked_products(products: DataFrame, dim_sup: DataFrame) -> DataFrame:
+    no_supplier = F.when(F.col("supplier_key").isNull(), F.lit("no_supplier"))
+    return map_product(products, dim_sup).withColumn(REASONS, reason_list(DIM_PRODUCT, [no_supplier]))
+
+
 def dim_product(products: DataFrame, dim_sup: DataFrame, load_ts: Column
                 ) -> tuple[DataFrame, DataFrame]:
-    no_supplier = F.when(F.col("supplier_key").isNull(), F.lit("no_supplier"))
-    mapped = map_product(products, dim_sup).withColumn(
-        REASONS, reason_list(DIM_PRODUCT, [no_supplier]))
-    loaded, rejects = split_rejects(mapped, "products", "product_id")
+    loaded, rejects = split_rejects(checked_products(products, dim_sup), "products", "product_id")
     dim = assign_keys(loaded, "product_id", "product_key",
                       probe=products.select(F.col("id").alias("product_id")))
     return dim.select(*[c for c in DIM_PRODUCT.columns if c not in ("created_at", "updated_at")],

@@ -22,6 +22,7 @@ import hashlib
 import uuid
 from dataclasses import dataclass, field
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,7 +31,7 @@ from starmart.plans import dimensions as D
 from starmart.plans.fact import checked_lines, fact_order_lines
 from starmart.plans.orders import current_orders
 from starmart.plans.star import DEFAULT_LOAD_TS, Star, ts_column
-from starmart.schema import FOREIGN_KEYS, REPORT_ONLY_EDGES, STAR_SPECS, STAR_TABLES
+from starmart.schema import FOREIGN_KEYS, REJECTS_SCHEMA, REPORT_ONLY_EDGES, STAR_SPECS, STAR_TABLES
 from starmart.sources import star_store as store
 from starmart.sources.tables import Sources, read_sources, source_path
 
@@ -54,6 +55,16 @@ class Refresh:
     paths: dict[str, str] = field(default_factory=dict)
     manifest: str | None = None
     violations: list[tuple] = field(default_factory=list)
+    about: dict = field(default_factory=dict)  # the manifest's other entries
+
+    @classmethod
+    def of(cls, warehouse: str, manifest: dict) -> "Refresh":
+        about = {k: v for k, v in manifest.items() if k not in ("run_id", "tables")}
+        return cls(warehouse, manifest["run_id"], dict(manifest["tables"]), about=about)
+
+    def publish(self, spark: SparkSession) -> "Refresh":
+        self.manifest = store.publish(spark, self.warehouse, self.run_id, self.paths, self.about)
+        return self
 
     def table(self, spark: SparkSession, name: str) -> DataFrame:
         return store.read_staged(spark, self.paths[name], name)
@@ -62,11 +73,10 @@ class Refresh:
         return Star(**{n: self.table(spark, n) for n in STAR_NAMES})
 
 
-def run_id(spark: SparkSession, source_dir: str, load_ts: str | datetime | None,
-           sources: tuple[str, ...]) -> str:
-    stamp = str(load_ts or DEFAULT_LOAD_TS)
-    prints = store.fingerprint(spark, [source_path(source_dir, s) for s in sources])
-    return hashlib.sha1(f"{source_dir}|{stamp}|{prints}".encode()).hexdigest()[:16]
+def extracts_id(spark: SparkSession, source_dir: str) -> str:
+    """Changes whenever one of the load's extracts does."""
+    prints = store.fingerprint(spark, [source_path(source_dir, s) for s in Sources.__dataclass_fields__])
+    return hashlib.sha1(f"{source_dir}|{prints}".encode()).hexdigest()[:16]
 
 
 def publish_violations(spark: SparkSession, paths: dict[str, str]) -> list[tuple]:
@@ -112,23 +122,41 @@ def publish_violations(spark: SparkSession, paths: dict[str, str]) -> list[tuple
 
 def refresh(spark: SparkSession, source_dir: str, load_ts: str | datetime | None = None,
             warehouse: str | None = None, sources: Sources | None = None,
-            stop_after: int | None = None, publish: bool = True) -> Refresh:
+            stop_after: int | None = None, part: str = "",
+            keep: dict[str, str] | None = None) -> Refresh:
     """Build the star from the extracts, stage it, check it and publish it.
 
     ``stop_after`` stops the run after that many staged tables, as an
-    interrupted run would. Raises :class:`PublishRefused` when a check fails;
-    the previous snapshot then stays current.
+    interrupted run would. If ``sources`` hold only a part of the extracts, ``part``
+    names it; reports do not take such a snapshot for the whole star. ``keep`` names
+    stored tables that are taken over as they are instead of being loaded. Raises
+    :class:`PublishRefused` when a check fails; the previous snapshot then stays current.
     """
     warehouse = warehouse or store.default_warehouse(spark)
     src = sources or read_sources(spark, source_dir)
-    rid = run_id(spark, source_dir, load_ts, tuple(Sources.__dataclass_fields__))
+    stamp, extracts = str(load_ts or DEFAULT_LOAD_TS), extracts_id(spark, source_dir)
+    rid = hashlib.sha1(f"{extracts}|{stamp}|{part}".encode()).hexdigest()[:16]
     run_dir = f"{warehouse}/runs/{rid}"
-    if store.find_published(spark, warehouse, rid):
+    if store.find_published(spark, warehouse, run_id=rid):
         # Only a run that stopped is resumed; after a finished one all is built anew.
         run_dir += f"-{uuid.uuid4().hex[:8]}"
-    ts: Column = ts_column(load_ts)
-    result = Refresh(warehouse, rid)
-    staged = 0
+    result = Refresh(warehouse, rid, about={
+        "source": source_dir, "load_ts": stamp, "extracts": f"{extracts} {part}".strip()})
+    with store.running(spark, warehouse, run_dir):
+        _build(spark, src, ts_column(load_ts), run_dir, result, stop_after, keep or {})
+        result.violations = publish_violations(spark, result.paths)
+        if result.violations:
+            raise PublishRefused(f"snapshot {rid} not published: {result.violations}")
+        # Later loads start from the last entry time that this one has seen.
+        result.about["watermark"] = (store.read_staged(spark, result.paths["current_orders"])
+                                     .agg(F.max("entered_at").cast("string")).first()[0])
+        return result.publish(spark)
+
+
+def _build(spark: SparkSession, src: Sources, ts: Column, run_dir: str, result: Refresh,
+           stop_after: int | None, keep: dict[str, str]) -> None:
+    """Stage every table of the star, and the rejected rows beside it."""
+    staged, rejects = 0, [spark.createDataFrame([], REJECTS_SCHEMA)]
 
     def put(name: str, df: DataFrame, **kw) -> DataFrame:
         nonlocal staged
@@ -138,35 +166,30 @@ def refresh(spark: SparkSession, source_dir: str, load_ts: str | datetime | None
         staged += 1
         return store.read_staged(spark, result.paths[name], name)
 
+    def dimension(name: str, build, *inputs: DataFrame) -> DataFrame:
+        if name in keep:
+            return store.read_staged(spark, keep[name], name)
+        loaded, rejected = build(*inputs, ts)
+        rejects.append(rejected)
+        return put(name, loaded, sort_within=store.SORT_WITHIN.get(name))
+
     orders = put("current_orders", current_orders(src.order_headers))
-    sup, sup_rej = D.dim_supplier(src.suppliers, ts)
-    sup = put("dim_supplier", sup, sort_within=store.SORT_WITHIN["dim_supplier"])
-    prod, prod_rej = D.dim_product(src.products, sup, ts)
-    prod = put("dim_product", prod, sort_within=store.SORT_WITHIN["dim_product"])
-    cust, cust_rej = D.dim_customer(src.customers, ts)
-    cust = put("dim_customer", cust)
-    emp, emp_rej = D.dim_employee(src.employees, ts)
-    emp = put("dim_employee", emp)
-    ship, ship_rej = D.dim_shipper(src.shippers, ts)
-    ship = put("dim_shipper", ship)
-    cal = put("dim_date", D.dim_date(orders))
-    checked = put("checked_lines",
-                  checked_lines(src.order_details, orders, prod, cust, emp, ship, cal))
-    fact, line_rej = fact_order_lines(checked, src.order_details.select("line_id"))
-    put("fact_order_lines",
-        fact.withColumn(store.FACT_PARTITION, F.floor(F.col("order_date_key") / 10000).cast("int")),
-        partition_by=store.FACT_PARTITION, sort_within=store.SORT_WITHIN["fact_order_lines"])
-    rejects = (sup_rej.unionByName(prod_rej).unionByName(cust_rej).unionByName(emp_rej)
-               .unionByName(ship_rej).unionByName(line_rej))
-    put("rejects", rejects)
-
-    result.violations = publish_violations(spark, result.paths)
-    if result.violations:
-        raise PublishRefused(f"snapshot {rid} not published: {result.violations}")
-    if publish:
-        result.manifest = store.publish(spark, warehouse, rid, result.paths,
-                                        extra={"source": source_dir})
-    return result
+    suppliers = dimension("dim_supplier", D.dim_supplier, src.suppliers)
+    dims = [dimension("dim_product", D.dim_product, src.products, suppliers),
+            dimension("dim_customer", D.dim_customer, src.customers),
+            dimension("dim_employee", D.dim_employee, src.employees),
+            dimension("dim_shipper", D.dim_shipper, src.shippers),
+            store.read_staged(spark, keep["dim_date"], "dim_date") if "dim_date" in keep
+            else put("dim_date", D.dim_date(orders))]
+    if "fact_order_lines" not in keep:
+        checked = put("checked_lines", checked_lines(src.order_details, orders, *dims))
+        fact, rejected = fact_order_lines(checked, src.order_details.select("line_id"))
+        rejects.append(rejected)
+        put("fact_order_lines",
+            fact.withColumn(store.FACT_PARTITION, F.floor(F.col("order_date_key") / 10000).cast("int")),
+            partition_by=store.FACT_PARTITION, sort_within=store.SORT_WITHIN["fact_order_lines"])
+    put("rejects", reduce(DataFrame.unionByName, rejects))
+    result.paths |= keep
 
 
 def row_counts(spark: SparkSession, result: Refresh) -> DataFrame:
@@ -177,21 +200,20 @@ def row_counts(spark: SparkSession, result: Refresh) -> DataFrame:
 
 def published(spark: SparkSession, source_dir: str, load_ts: str | datetime | None = None,
               warehouse: str | None = None) -> Refresh:
-    """The published snapshot of these extracts and load stamp, refreshing if needed.
+    """The newest snapshot of these extracts and load stamp, refreshing if there is none.
 
-    The run id depends on the input files, so a snapshot is reused only while
-    the extracts are unchanged. If the changed extracts are refused, the last
+    It may have come from a merge or an incremental load, as long as that has seen
+    the extracts as they are now. If changed extracts are refused, the last
     snapshot published from the same folder stays in use.
     """
     warehouse = warehouse or store.default_warehouse(spark)
-    rid = run_id(spark, source_dir, load_ts, tuple(Sources.__dataclass_fields__))
-    manifest = store.find_published(spark, warehouse, rid)
-    if manifest:
-        return Refresh(warehouse, rid, dict(manifest["tables"]))
-    try:
-        return refresh(spark, source_dir, load_ts, warehouse)
-    except PublishRefused:
-        manifest = store.last_published_of(spark, warehouse, source_dir)
-        if manifest is None:
-            raise
-        return Refresh(warehouse, manifest["run_id"], dict(manifest["tables"]))
+    manifest = store.find_published(spark, warehouse, extracts=extracts_id(spark, source_dir),
+                                    load_ts=str(load_ts or DEFAULT_LOAD_TS))
+    if manifest is None:
+        try:
+            return refresh(spark, source_dir, load_ts, warehouse)
+        except PublishRefused:
+            manifest = store.find_published(spark, warehouse, source=source_dir)
+            if manifest is None:
+                raise
+    return Refresh.of(warehouse, manifest)

@@ -98,6 +98,9 @@ SOURCE_SCHEMAS: dict[str, T.StructType] = {
     ),
 }
 
+# What a row takes in a column that its whole extract lacks; other columns take NULL.
+SOURCE_DEFAULTS = {"products": {"discontinued": 0}, "order_details": {"discount": 0.0}}
+
 # The tables one full star load reads.
 LOAD_SOURCES = ("suppliers", "products", "customers", "employees", "shippers",
                 "order_headers", "order_details")

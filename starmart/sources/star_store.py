@@ -22,6 +22,9 @@ import re
 import tempfile
 import time
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +41,10 @@ SORT_WITHIN = {
 }
 
 
+# What this process has written; only that may ever be removed again.
+_made: set[str] = set()
+
+
 class _Fs:
     """A thin handle on the Hadoop file system of a path."""
 
@@ -79,6 +86,14 @@ class _Fs:
         reader.close()
         return "\n".join(lines)
 
+    def remove_made(self, path: str) -> bool:
+        """Delete a file or folder if this process wrote it."""
+        if path not in _made:
+            return False
+        self._fs.delete(self._p(path), True)
+        _made.discard(path)
+        return True
+
     def fingerprint(self, paths: list[str]) -> str:
         """Sizes and modification times of files, to tell inputs apart."""
         parts = []
@@ -128,6 +143,7 @@ def stage(df: DataFrame, run_dir: str, name: str, partition_by: str | None = Non
         if fs.exists(f"{attempt}/_SUCCESS"):
             return attempt
     path = f"{base}/attempt-{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
+    _made.add(path)
     writer_df = df
     if sort_within:
         # A local sort only: no extra shuffle, and no partition value ever
@@ -155,6 +171,8 @@ def read_staged(spark: SparkSession, path: str | list[str], table: str | None =
     A fact that was loaded in steps has a list of paths, one for each order year.
     """
     paths = [path] if isinstance(path, str) else path
+    if not paths:
+        return spark.createDataFrame([], STAR_SPECS[table].schema)
     if table in STAR_SPECS:
         spec = STAR_SPECS[table]
         df = spark.read.parquet(*paths)
@@ -169,37 +187,86 @@ def publish(spark: SparkSession, warehouse: str, run_id: str, tables: dict[str,
     fs = _Fs(spark, warehouse)
     name = f"{time.strftime('%Y%m%dT%H%M%S')}-{int(time.time() * 1e6)}-{run_id}.json"
     path = f"{warehouse}/published/{name}"
+    _made.add(path)
     fs.write_text(path, json.dumps({"run_id": run_id, "tables": tables, **(extra or {})}))
     return path
 
 
-def current_manifest(spark: SparkSession, warehouse: str) -> dict | None:
+def manifests(spark: SparkSession, warehouse: str) -> list[tuple[str, dict]]:
+    """The published snapshots' manifests with their paths, newest first."""
     fs = _Fs(spark, warehouse)
     names = [p for p in fs.children(f"{warehouse}/published")
              if p.endswith(".json") and ".tmp-" not in os.path.basename(p)]
-    if not names:
-        return None
-    return json.loads(fs.read_text(names[-1]))
+    return [(p, json.loads(fs.read_text(p))) for p in reversed(names)]
+
+
+def current_manifest(spark: SparkSession, warehouse: str) -> dict | None:
+    return next((m for _, m in manifests(spark, warehouse)), None)
 
 
 def fingerprint(spark: SparkSession, paths: list[str]) -> str:
     return _Fs(spark, paths[0]).fingerprint(paths)
 
 
-def find_published(spark: SparkSession, warehouse: str, run_id: str) -> dict | None:
-    """The manifest a run with this id published, if any."""
+def find_published(spark: SparkSession, warehouse: str, **about: str) -> dict | None:
+    """The newest manifest with these entries, such as ``source`` or ``run_id``."""
+    return next((m for _, m in manifests(spark, warehouse)
+                 if all(m.get(k) == v for k, v in about.items())), None)
+
+
+@contextmanager
+def running(spark: SparkSession, warehouse: str, run_dir: str) -> Iterator[None]:
+    """Mark ``run_dir`` as in use while the block runs, so that no clean-up takes its tables."""
     fs = _Fs(spark, warehouse)
-    names = [p for p in fs.children(f"{warehouse}/published")
-             if p.endswith(f"-{run_id}.json") and ".tmp-" not in os.path.basename(p)]
-    return json.loads(fs.read_text(names[-1])) if names else None
+    mark = f"{warehouse}/running/{uuid.uuid4().hex}"
+    _made.add(mark)
+    fs.write_text(mark, run_dir)
+    try:
+        yield
+    finally:
+        fs.remove_made(mark)
+
+
+@dataclass
+class Expired:
+    """Paths that an expiry removed, and those of other processes that it left for their owner."""
 
+    removed: list[str]
+    left: list[str]
 
-def last_published_of(spark: SparkSession, warehouse: str, source: str) -> dict | None:
-    """The newest manifest of a run that read the extracts in ``source``."""
+
+def expire_snapshots(spark: SparkSession, warehouse: str, keep: int = 2) -> Expired:
+    """Remove all but the newest ``keep`` snapshots, and what stopped runs left behind.
+
+    Snapshots share tables: a merge takes over all but one, an incremental load most
+    years of the fact. So the kept manifests say what is in use, and only tables
+    that none of them names go. Tables of runs still going stay. Manifests go first, so
+    no reader is led to a table that is being removed.
+
+    Only what this process wrote is deleted; anything else that is no longer in use is
+    listed in the result's ``left``.
+    """
+    if keep < 1:
+        raise ValueError("the current snapshot must stay: keep is at least 1")
     fs = _Fs(spark, warehouse)
-    for path in reversed(fs.children(f"{warehouse}/published")):
-        if path.endswith(".json") and ".tmp-" not in os.path.basename(path):
-            manifest = json.loads(fs.read_text(path))
-            if manifest.get("source") == source:
-                return manifest
-    return None
+    busy = [fs.read_text(p) for p in fs.children(f"{warehouse}/running") if ".tmp-" not in p]
+    found = manifests(spark, warehouse)
+    used: set[str] = set()
+    for _, manifest in found[:keep]:
+        for stored in [*manifest["tables"].values(), *manifest.get("reports", {}).values()]:
+            # A fact loaded in steps is stored as one folder for each year.
+            used |= {_plain(p).partition(f"/{FACT_PARTITION}=")[0] for p in
+                     ([stored] if isinstance(stored, str) else stored)}
+    unused = [path for path, _ in found[keep:]]
+    for run in fs.children(f"{warehouse}/runs"):
+        if _plain(run) not in map(_plain, busy):
+            unused += [attempt for table in fs.children(run) for attempt in fs.children(table)
+                       if _plain(attempt) not in used]
+    made = {_plain(p): p for p in _made}
+    gone = [p for p in unused if fs.remove_made(made.get(_plain(p), p))]
+    return Expired(gone, [p for p in unused if p not in gone])
+
+
+def _plain(path: str) -> str:
+    """A path as text that is the same however the file system writes it."""
+    return re.sub("^file:/+", "/", path).rstrip("/")

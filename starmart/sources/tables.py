@@ -10,8 +10,9 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starmart.schema import SOURCE_SCHEMAS
+from starmart.schema import SOURCE_DEFAULTS, SOURCE_SCHEMAS
 
 
 def source_path(location: str, name: str) -> str:
@@ -23,6 +24,17 @@ def read_source(spark: SparkSession, location: str, name: str) -> DataFrame:
     return spark.read.schema(SOURCE_SCHEMAS[name]).parquet(source_path(location, name))
 
 
+def with_omitted_columns(extract: DataFrame, name: str) -> DataFrame:
+    """An extract with all its declared columns; one that it lacks holds the declared default.
+
+    A NULL in a column that the extract does have stays NULL.
+    """
+    defaults = SOURCE_DEFAULTS.get(name, {})
+    return extract.select(*[
+        (F.col(f.name) if f.name in extract.columns else F.lit(defaults.get(f.name))).cast(f.dataType).alias(f.name)
+        for f in SOURCE_SCHEMAS[name].fields])
+
+
 @dataclass
 class Sources:
     """The raw extracts a star load reads, as lazy DataFrames."""

@@ -53,13 +53,13 @@ def test_up_to_a_hundred_customers_are_counted_exactly(spark):
 def test_reports_stay_on_the_last_snapshot_when_extracts_are_refused(spark, tmp_path, monkeypatch):
     warehouse = str(tmp_path / "warehouse")
     store.publish(spark, warehouse, "other", {"dim_date": "y"}, extra={"source": "elsewhere"})
-    store.publish(spark, warehouse, "old", {"dim_date": "x"}, extra={"source": "here"})
+    store.publish(spark, warehouse, "old", {"dim_date": "x"}, extra={"source": "here", "extracts": "old"})
 
     def refused(*args, **kwargs):
         raise refresh.PublishRefused("made up for the test")
 
     monkeypatch.setattr(refresh, "refresh", refused)
-    monkeypatch.setattr(refresh, "run_id", lambda *args: "new")
+    monkeypatch.setattr(refresh, "extracts_id", lambda *args: "new")
     assert refresh.published(spark, "here", warehouse=warehouse).paths == {"dim_date": "x"}
     with pytest.raises(refresh.PublishRefused):
         refresh.published(spark, "nowhere", warehouse=warehouse)
