@@ -171,7 +171,9 @@ def read_staged(spark: SparkSession, path: str | list[str], table: str | None =
     A fact that was loaded in steps has a list of paths, one for each order year.
     """
     paths = [path] if isinstance(path, str) else path
-    if not paths:
+    # A partitioned table without rows has no file that could tell its columns.
+    if table in STAR_SPECS and all(os.path.basename(f).startswith("_") for p in paths
+                                   for f in _Fs(spark, p).children(p)):
         return spark.createDataFrame([], STAR_SPECS[table].schema)
     if table in STAR_SPECS:
         spec = STAR_SPECS[table]
