@@ -11,7 +11,7 @@ from starmart.sources.star_store import work_root
 
 
 class Scratch:
-    """A new folder in the shared work folder; ``clear`` removes it again."""
+    """A new folder in the shared work folder."""
 
     def __init__(self, frame: DataFrame, name: str):
         self.spark = frame.sparkSession
@@ -25,11 +25,6 @@ class Scratch:
         frame.write.parquet(path)
         return self.spark.read.schema(frame.schema).parquet(path)
 
-    def clear(self) -> None:
-        """Remove the tables; frames that read them must have been computed."""
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.folder)
-        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
-
 
 def free_shuffles(spark: SparkSession) -> None:
     """Let go of the shuffle files behind tables that are already stored.
