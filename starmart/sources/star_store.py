@@ -255,7 +255,8 @@ def expire_snapshots(spark: SparkSession, warehouse: str, keep: int = 2) -> Expi
     found = manifests(spark, warehouse)
     used: set[str] = set()
     for _, manifest in found[:keep]:
-        for stored in [*manifest["tables"].values(), *manifest.get("reports", {}).values()]:
+        for stored in [*manifest["tables"].values(), *manifest.get("reports", {}).values(),
+                       *manifest.get("derived", {}).values()]:
             # A fact loaded in steps is stored as one folder for each year.
             used |= {_plain(p).partition(f"/{FACT_PARTITION}=")[0] for p in
                      ([stored] if isinstance(stored, str) else stored)}
