@@ -10,6 +10,8 @@ shipper dimension, which is fixed in size, is broadcast explicitly.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,8 @@ from starmart.plans.dimensions import REASONS, split_rejects
 from starmart.schema import FACT_ORDER_LINES
 
 SMALLINT_MIN, SMALLINT_MAX = -32768, 32767
+AMOUNT_MAX = Decimal("9999999999.99")  # the largest decimal(12,2)
+DISCOUNT_END = 9.99995  # from here on a discount rounds to more than a decimal(5,4) holds
 
 
 def unique_lines(order_details: DataFrame) -> DataFrame:
@@ -54,6 +58,12 @@ def checked_lines(order_details: DataFrame, orders: DataFrame, dim_product: Data
     joined = joined.join(days, F.to_date("order_date") == F.col("_day"), "left").drop("_day")
 
     found = F.col("_order_found").isNotNull()
+    fits = F.col("quantity").between(SMALLINT_MIN, SMALLINT_MAX)
+    far_off = F.abs("discount") >= DISCOUNT_END
+    gross, net = (line_gross("unit_price", "quantity"),
+                  line_net("unit_price", "quantity", discount4("discount")))
+    # Amounts are looked at only where their factors can be stored.
+    amount = F.when(fits & ~far_off, F.greatest(F.abs(gross), F.abs(net)))
     reasons = F.filter(F.array(
         F.when(~found, F.lit("unknown_order")),
         F.when(found & F.col("_in_calendar").isNull(), F.lit("outside_calendar")),
@@ -62,8 +72,9 @@ def checked_lines(order_details: DataFrame, orders: DataFrame, dim_product: Data
         F.when(F.col("product_key").isNull(), F.lit("unknown_product")),
         F.when(F.col("unit_price").isNull(), F.lit("null:unit_price")),
         F.when(F.col("discount").isNull(), F.lit("null:discount")),
-        F.when(~F.col("quantity").between(SMALLINT_MIN, SMALLINT_MAX),
-               F.lit("out_of_range:quantity")),
+        F.when(~fits, F.lit("out_of_range:quantity")),
+        F.when(far_off, F.lit("out_of_range:discount")),
+        F.when(amount > F.lit(AMOUNT_MAX), F.lit("out_of_range:amount")),
     ), lambda r: r.isNotNull())
     return joined.withColumn(REASONS, reasons)
 

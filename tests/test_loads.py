@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import date, datetime
+from decimal import Decimal
+
 import pytest
 from pyspark.sql import functions as F
 
 from starmart.operators import keys
-from starmart.plans import approx, jobs, refresh
+from starmart.plans import approx, fact, jobs, refresh
 from starmart.plans.star import Star
 from starmart.schema import SOURCE_SCHEMAS
 from starmart.sources import star_store as store
@@ -63,3 +66,23 @@ def test_reports_stay_on_the_last_snapshot_when_extracts_are_refused(spark, tmp_
     assert refresh.published(spark, "here", warehouse=warehouse).paths == {"dim_date": "x"}
     with pytest.raises(refresh.PublishRefused):
         refresh.published(spark, "nowhere", warehouse=warehouse)
+
+
+def test_amounts_that_do_not_fit_are_rejected(spark):
+    day, price = datetime(2024, 1, 1), Decimal("99999999.99")
+    orders = spark.createDataFrame(
+        [(1, 1, 1, None, day, None, None, None)], "id long, customer_id long, employee_id long, shipper_id long, "
+        "order_date timestamp_ntz, required_date timestamp_ntz, shipped_date timestamp_ntz, shipping_fee decimal(10,2)")
+    lines = [(1, 100, price, 0.0), (2, 101, price, 0.0), (3, -101, price, 0.5), (4, 100, price, -0.5), (5, 40000, price, 0.0),
+             (6, 1, Decimal(1), 12.0), (7, 101, price, None), (8, 1, None, 0.0)]
+    details = spark.createDataFrame([(i, 1, 1, q, p, d) for i, q, p, d in lines], "line_id long, order_id long, product_id long, "
+                                    "quantity int, unit_price decimal(10,2), discount double")
+    dims = [spark.createDataFrame([row], schema) for row, schema in (
+        ((1, 1, 1), "product_id long, product_key long, supplier_key long"), (("1", 1), "customer_id string, customer_key long"),
+        ((1, 1), "employee_id long, employee_key long"), ((1, 1), "shipper_id long, shipper_key long"),
+        ((date(2024, 1, 1),), "full_date date"))]
+    loaded, rejects = fact.fact_order_lines(fact.checked_lines(details, orders, *dims), details.select("line_id"))
+    assert [(r.line_id, r.gross_amount) for r in loaded.collect()] == [(1, Decimal("9999999999.00"))]
+    assert sorted((r.source_id, r.reason) for r in rejects.collect()) == [
+        (2, "out_of_range:amount"), (3, "out_of_range:amount"), (4, "out_of_range:amount"), (5, "out_of_range:quantity"),
+        (6, "out_of_range:discount"), (7, "null:discount"), (8, "null:unit_price")]
