@@ -1,11 +1,12 @@
-"""Reusable table operators: keys, latest rows, merges and checks."""
+"""Reusable table operators: keys, latest rows, merges, running totals and checks."""
 
 from starmart.operators.keys import assign_keys
 from starmart.operators.latest import latest_rows
 from starmart.operators.merge import insert_missing, upsert_type1, versions_type2
+from starmart.operators.running import with_running
 from starmart.operators.checks import duplicate_keys, null_counts, orphan_count
 
 __all__ = [
     "assign_keys", "duplicate_keys", "insert_missing", "latest_rows", "null_counts",
-    "orphan_count", "upsert_type1", "versions_type2",
+    "orphan_count", "upsert_type1", "versions_type2", "with_running",
 ]

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions import date_of_key, mean_rounded, pct, round_to_double
+from starmart.operators import with_running
 from starmart.plans.star import Star
 
 EN_DASH = "–"
@@ -69,22 +70,24 @@ def supplier_totals(star: Star) -> DataFrame:
                  F.count(F.lit(1)).alias("line_item_count")))
 
 
+def _suppliers_by_spend(star: Star) -> tuple[DataFrame, Column]:
+    """Supplier totals with rank and running spend, and the spend of all suppliers."""
+    ranked = with_running(supplier_totals(star), [F.col("total_net_spend").desc(), F.col("supplier_key")],
+                          "rank", {"_running": "total_net_spend"})
+    return ranked, ranked.select(F.max_by("_running", "rank")).scalar()
+
+
 def supplier_spend(star: Star) -> DataFrame:
     """Net spend per supplier with its share and running share of all spend.
 
     The running share follows spend descending with ties by supplier_key,
-    and uses unrounded spend, so the last row reaches 100.00. The windows run
-    over one row per supplier, never over fact lines.
+    and uses unrounded spend, so the last row reaches 100.00.
     """
-    totals = supplier_totals(star).join(_supplier_names(star), "supplier_key")
-    everything = Window.partitionBy()
-    running = Window.orderBy(F.col("total_net_spend").desc(), "supplier_key").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    total = F.sum("total_net_spend").over(everything)
-    return (totals
+    ranked, total = _suppliers_by_spend(star)
+    return (ranked.join(_supplier_names(star), "supplier_key")
             .select("supplier_key", "supplier", "supplier_country", "total_net_spend",
                     pct(F.col("total_net_spend"), total).alias("pct_of_total_spend"),
-                    pct(F.sum("total_net_spend").over(running), total).alias("cumulative_pct"),
+                    pct(F.col("_running"), total).alias("cumulative_pct"),
                     "order_count", "line_item_count")
             .orderBy(F.col("total_net_spend").desc(), "supplier_key")
             .drop("supplier_key"))
@@ -92,23 +95,16 @@ def supplier_spend(star: Star) -> DataFrame:
 
 def pareto_suppliers(star: Star, share: float = 80.0) -> DataFrame:
     """The fewest top suppliers whose spend reaches ``share`` percent of the total."""
-    totals = supplier_totals(star).join(
-        star.dim_supplier.select("supplier_key", "supplier_id",
-                                 F.col("company_name").alias("supplier")), "supplier_key")
-    order = Window.orderBy(F.col("total_net_spend").desc(), "supplier_key")
-    running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    total = F.sum("total_net_spend").over(Window.partitionBy())
-    ranked = totals.select(
-        F.row_number().over(order).cast("int").alias("rank"), "supplier_id", "supplier",
-        "total_net_spend",
-        F.sum("total_net_spend").over(running).alias("_running"), total.alias("_total"))
+    ranked, total = _suppliers_by_spend(star)
+    ranked = ranked.withColumn("_total", total)
     limit = F.lit(share).cast("decimal(20,6)")
     before = F.col("_running") - F.col("total_net_spend")
     keep = (F.col("_total") > 0) & (
         F.try_divide(before.cast("decimal(20,2)") * 100, F.col("_total").cast("decimal(20,2)"))
         < limit)
-    return (ranked.where(keep)
-            .select("rank", "supplier_id", "supplier", "total_net_spend",
+    names = star.dim_supplier.select("supplier_key", "supplier_id", F.col("company_name").alias("supplier"))
+    return (ranked.where(keep).join(names, "supplier_key")
+            .select(F.col("rank").cast("int").alias("rank"), "supplier_id", "supplier", "total_net_spend",
                     pct(F.col("_running"), F.col("_total")).alias("running_pct"))
             .orderBy("rank"))
 
@@ -235,9 +231,12 @@ def supplier_scorecard(star: Star, sla_days: int = 7) -> DataFrame:
         F.count_if(shipped & _late(sla_days)).alias("_late"),
         F.count_if(counted).alias("_ship_n"),
         F.sum(F.when(counted, _days_to_ship())).alias("_ship_days"))
-    total = F.sum("total_net_spend").over(Window.partitionBy())
-    rank = F.rank().over(Window.orderBy(F.col("total_net_spend").desc())).cast("int")
-    return (agg.join(star.dim_supplier.select("supplier_key", "supplier_id",
+    total = agg.select(F.sum("total_net_spend")).scalar()
+    # Suppliers of equal spend share a rank: one more than the number of suppliers ahead.
+    spends = with_running(agg.groupBy("total_net_spend").agg(F.count(F.lit(1)).alias("_same")),
+                          [F.col("total_net_spend").desc()], "_place", {"_to_here": "_same"})
+    ranks = spends.select("total_net_spend", (F.col("_to_here") - F.col("_same") + 1).cast("int").alias("spend_rank"))
+    return (agg.join(ranks, "total_net_spend").join(star.dim_supplier.select("supplier_key", "supplier_id",
                                               F.col("company_name").alias("supplier"),
                                               "country"), "supplier_key")
             .select("supplier_id", "supplier", "country", "total_net_spend",
@@ -248,7 +247,7 @@ def supplier_scorecard(star: Star, sla_days: int = 7) -> DataFrame:
                     round_to_double(mean_rounded(F.col("_ship_days"), F.col("_ship_n"), 1),
                                     1).alias("avg_days_to_ship"),
                     _dec22(F.col("_gross") - F.col("total_net_spend")).alias("leakage"),
-                    rank.alias("spend_rank")))
+                    "spend_rank"))
 
 
 # ------------------------------------------------------------ products
@@ -411,21 +410,17 @@ def customer_segments(star: Star, min_spend: float = 10000, min_orders: int = 10
 def customer_rfm_scores(star: Star) -> DataFrame:
     """Quintile scores 1-5 on recency, frequency and spend.
 
-    Positions come from ``row_number`` over the per-customer metrics, one row
-    per customer, ordered worst to best with ties by customer_key.
+    Customers are ordered worst to best by each metric, with ties by customer_key.
     """
-    m = customer_metrics(star)
-    n = F.count(F.lit(1)).over(Window.partitionBy())
-
-    def score(order: list[Column]) -> Column:
-        p = F.row_number().over(Window.orderBy(*order)) - 1
-        return (F.floor(p * 5 / n) + 1).cast("int")
-
-    scored = m.select(
-        "customer_key",
-        score([F.col("days_since_last_order").desc(), "customer_key"]).alias("r_score"),
-        score([F.col("order_count").asc(), "customer_key"]).alias("f_score"),
-        score([F.col("lifetime_spend").asc(), "customer_key"]).alias("m_score"))
+    scored = customer_metrics(star).select(
+        "customer_key", F.col("days_since_last_order").alias("_r"), F.col("order_count").alias("_f"),
+        F.col("lifetime_spend").alias("_m"))
+    for score, worst_first in (("r_score", F.col("_r").desc()), ("f_score", F.col("_f").asc()),
+                               ("m_score", F.col("_m").asc())):
+        placed = with_running(scored, [worst_first, F.col("customer_key")], "_place")
+        n = placed.select(F.max("_place")).scalar()
+        scored = placed.withColumn(score, (F.floor((F.col("_place") - 1) * 5 / n) + 1).cast("int")).drop("_place")
+    scored = scored.drop("_r", "_f", "_m")
     return scored.withColumn("rfm", F.concat(F.col("r_score").cast("string"),
                                              F.col("f_score").cast("string"),
                                              F.col("m_score").cast("string")))
