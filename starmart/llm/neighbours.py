@@ -146,7 +146,7 @@ def _build(table: pa.Table) -> pa.Table:
     vectors = _matrix(table.column("v"))
     graph = PrunedGraph.build(_equal_length(vectors))
     ids = table.column("ids").combine_chunks()
-    return pa.table({"dim": table.column("dim")[:1], "entry": pa.array([graph.entry], pa.int32()),
+    return pa.table({"dim": table.column("dim")[:1], "part": table.column("part")[:1], "entry": pa.array([graph.entry], pa.int32()),
                      "vectors": pa.array([vectors.tobytes()], pa.binary()),
                      "edges": pa.array([graph.edges.tobytes()], pa.binary()),
                      "ids": pa.array([ids.to_pylist()], pa.list_(pa.list_(pa.int64())))})
@@ -212,18 +212,21 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20,
     blocks = checkpointed(asked.groupBy("v").agg(F.min("query_id").alias("rep"))
                           .withColumn("dim", F.size("v")))
 
-    def dealt(frame: DataFrame, size: int) -> DataFrame:
-        parts = -(-frame.count() // size) or 1
+    def dealt(frame: DataFrame, parts: int) -> DataFrame:
         return frame.withColumn("part", F.pmod(F.xxhash64("v"), F.lit(parts)))
 
-    index = checkpointed(dealt(nodes, SHARD_VECTORS).groupBy("dim", "part").applyInArrow(
-        _build, "dim int, entry int, vectors binary, edges binary, ids array<array<long>>"))
-    packed = dealt(blocks, QUERY_BLOCK).groupBy("dim", "part").applyInArrow(
+    shards, query_blocks = -(-nodes.count() // SHARD_VECTORS) or 1, -(-blocks.count() // QUERY_BLOCK) or 1
+    index = checkpointed(dealt(nodes, shards).groupBy("dim", "part").applyInArrow(
+        _build, "dim int, part long, entry int, vectors binary, edges binary, ids array<array<long>>"))
+    packed = dealt(blocks, query_blocks).groupBy("dim", "part").applyInArrow(
         _pack, "dim int, queries binary, reps array<long>")
+    # Every shard moves once; only the small blocks of queries are sent to each of them.
+    packed = packed.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(shards - 1)).cast("array<long>")))
+    at_shard = [frame.repartition(shards, "dim", "part") for frame in (index, packed)]
     best = Window.partitionBy("rep").orderBy(F.desc("score"), "vec_id")
     # Each row of this join is one block of queries on one shard.
-    near = (index.join(packed, "dim").select("dim", "entry", "vectors", "edges", "ids", "queries", "reps")
-            .repartition(F.xxhash64("vectors", "queries"))
+    near = (at_shard[0].join(at_shard[1], ["dim", "part"])
+            .select("dim", "entry", "vectors", "edges", "ids", "queries", "reps")
             .mapInArrow(_search(k + 1), "rep long, vec_id long, score double")
             .withColumn("place", F.row_number().over(best)).where(F.col("place") <= k + 1))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("place"))
