@@ -11,9 +11,10 @@ instead of recomputing its lineage:
 5. NOT NULL, unique-key and foreign-key checks on the staged tables,
 6. publication of a manifest, only when the checks pass.
 
-A run's id is derived from the input files and the load stamp, so a stopped
-run restarted with the same input resumes: complete staged tables are reused
-and only the missing ones are written.
+A run's id is derived from the input files and the load stamp that was asked for,
+so a stopped run restarted with the same input resumes: complete staged tables are
+reused and only the missing ones are written. Without a load stamp rows carry the
+time at which the run first started, also after a restart.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ from pyspark.sql import functions as F
 from starmart.plans import dimensions as D
 from starmart.plans.fact import checked_lines, fact_order_lines
 from starmart.plans.orders import current_orders
-from starmart.plans.star import DEFAULT_LOAD_TS, Star, ts_column
+from starmart.plans.star import Star, load_stamp, ts_column
 from starmart.schema import FOREIGN_KEYS, REJECTS_SCHEMA, REPORT_ONLY_EDGES, STAR_SPECS, STAR_TABLES
 from starmart.sources import star_store as store
 from starmart.sources.tables import Sources, read_sources, source_path
@@ -134,16 +135,17 @@ def refresh(spark: SparkSession, source_dir: str, load_ts: str | datetime | None
     """
     warehouse = warehouse or store.default_warehouse(spark)
     src = sources or read_sources(spark, source_dir)
-    stamp, extracts = str(load_ts or DEFAULT_LOAD_TS), extracts_id(spark, source_dir)
-    rid = hashlib.sha1(f"{extracts}|{stamp}|{part}".encode()).hexdigest()[:16]
+    extracts = extracts_id(spark, source_dir)
+    rid = hashlib.sha1(f"{extracts}|{load_ts or 'now'}|{part}".encode()).hexdigest()[:16]
     run_dir = f"{warehouse}/runs/{rid}"
     if store.find_published(spark, warehouse, run_id=rid):
         # Only a run that stopped is resumed; after a finished one all is built anew.
         run_dir += f"-{uuid.uuid4().hex[:8]}"
+    stamp = store.first_start(spark, warehouse, run_dir, load_stamp(spark, load_ts))
     result = Refresh(warehouse, rid, about={
         "source": source_dir, "load_ts": stamp, "extracts": f"{extracts} {part}".strip()})
     with store.running(spark, warehouse, run_dir):
-        _build(spark, src, ts_column(load_ts), run_dir, result, stop_after, keep or {})
+        _build(spark, src, ts_column(stamp), run_dir, result, stop_after, keep or {})
         result.violations = publish_violations(spark, result.paths)
         if result.violations:
             raise PublishRefused(f"snapshot {rid} not published: {result.violations}")
@@ -200,15 +202,17 @@ def row_counts(spark: SparkSession, result: Refresh) -> DataFrame:
 
 def published(spark: SparkSession, source_dir: str, load_ts: str | datetime | None = None,
               warehouse: str | None = None) -> Refresh:
-    """The newest snapshot of these extracts and load stamp, refreshing if there is none.
+    """The newest snapshot of these extracts, refreshing if there is none.
+
+    With ``load_ts`` only snapshots loaded with that stamp count.
 
     It may have come from a merge or an incremental load, as long as that has seen
     the extracts as they are now. If changed extracts are refused, the last
     snapshot published from the same folder stays in use.
     """
     warehouse = warehouse or store.default_warehouse(spark)
-    manifest = store.find_published(spark, warehouse, extracts=extracts_id(spark, source_dir),
-                                    load_ts=str(load_ts or DEFAULT_LOAD_TS))
+    wanted = {"extracts": extracts_id(spark, source_dir)} | ({"load_ts": str(load_ts)} if load_ts else {})
+    manifest = store.find_published(spark, warehouse, **wanted)
     if manifest is None:
         try:
             return refresh(spark, source_dir, load_ts, warehouse)

@@ -5,21 +5,26 @@ from __future__ import annotations
 from dataclasses import dataclass, fields
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-# The load stamp used when a caller passes none, so repeated runs on the same
-# input write identical tables.
-DEFAULT_LOAD_TS = "2025-01-01 00:00:00"
+def load_stamp(spark: SparkSession, load_ts: str | datetime | None = None) -> str:
+    """``load_ts`` as text, by default the time now in the session time zone.
+
+    A load of several steps takes its stamp once, so that all its rows carry the same.
+    """
+    return str(load_ts) if load_ts else spark.range(1).select(
+        F.current_timestamp().cast("string")).first()[0]
 
 
 def ts_column(value: str | datetime | Column | None) -> Column:
-    """A load stamp as a TimestampType literal, read in the session time zone."""
+    """A load stamp as a timestamp column, read in the session time zone; by default
+    the time at which the query starts."""
     if isinstance(value, Column):
         return value
     if value is None:
-        value = DEFAULT_LOAD_TS
+        return F.current_timestamp()
     if isinstance(value, datetime):
         value = value.strftime("%Y-%m-%d %H:%M:%S.%f")
     return F.to_timestamp(F.lit(value))

@@ -216,6 +216,14 @@ def find_published(spark: SparkSession, warehouse: str, **about: str) -> dict |
                  if all(m.get(k) == v for k, v in about.items())), None)
 
 
+def first_start(spark: SparkSession, warehouse: str, run_dir: str, stamp: str) -> str:
+    """The stamp with which the run of ``run_dir`` first started: ``stamp``, if it starts now."""
+    fs, path = _Fs(spark, warehouse), f"{warehouse}/starts/{run_dir.rsplit('/', 1)[-1]}"
+    if not fs.exists(path):
+        fs.write_text(path, stamp)
+    return fs.read_text(path)
+
+
 @contextmanager
 def running(spark: SparkSession, warehouse: str, run_dir: str) -> Iterator[None]:
     """Mark ``run_dir`` as in use while the block runs, so that no clean-up takes its tables."""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators import keys
 from starmart.plans import approx, fact, jobs, refresh
-from starmart.plans.star import Star
+from starmart.plans.star import Star, load_stamp
 from starmart.schema import SOURCE_SCHEMAS
 from starmart.sources import star_store as store
 
@@ -32,6 +32,18 @@ def test_shipper_load_reads_shippers_alone(spark, tmp_path):
     assert str(got[0].created_at) == str(got[0].updated_at) == "2024-05-06 07:08:09"
 
 
+def test_default_stamp_is_the_time_of_the_first_start(spark, tmp_path):
+    spark.createDataFrame([(7, "North", "1")], SOURCE_SCHEMAS["shippers"]).write.parquet(
+        str(tmp_path / "shippers.parquet"))
+    before = load_stamp(spark)
+    stored = str(jobs.load_dim_shipper(spark, str(tmp_path)).first().created_at)
+    assert before <= stored <= load_stamp(spark)
+    warehouse = str(tmp_path / "warehouse")
+    assert store.first_start(spark, warehouse, f"{warehouse}/runs/a", "early") == "early"
+    assert store.first_start(spark, warehouse, f"{warehouse}/runs/a", "late") == "early"
+    assert store.first_start(spark, warehouse, f"{warehouse}/runs/b", "late") == "late"
+
+
 def small_fact(spark, rows, schema):
     """A star of which only the fact, products and suppliers are looked at."""
     products = spark.createDataFrame([(k, f"p{k}") for k in range(60)], "product_key long, product_name string")
