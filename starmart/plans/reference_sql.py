@@ -694,3 +694,41 @@ sc AS (SELECT customer_key, CAST(1 + (5 * pr) // n AS INTEGER) AS r_score,
 SELECT *, CAST(r_score AS VARCHAR) || CAST(f_score AS VARCHAR) || CAST(m_score AS VARCHAR) AS rfm
 FROM sc
 """)
+
+SUPPLIER_SCORECARD_SQL = _with(f"""
+agg AS (SELECT supplier_key, sum(net_amount) AS spend, sum(gross_amount) AS gross,
+               count(shipped_date_key) AS shipped,
+               count(*) FILTER (_shipped_day > coalesce(_required_day, _order_day + INTERVAL 7 DAY)) AS late
+        FROM fact GROUP BY supplier_key),
+d AS (SELECT supplier_key, count(*) AS n, sum(datediff('day', _order_day, _shipped_day)) AS days
+      FROM fact WHERE shipped_date_key IN (SELECT date_key FROM dim_date) GROUP BY supplier_key),
+w AS (SELECT *, sum(spend) OVER () AS total, rank() OVER (ORDER BY spend DESC) AS place FROM agg)
+SELECT s.supplier_id, s.company_name AS supplier, s.country, CAST(spend AS DECIMAL(22,2)) AS total_net_spend,
+       {_pct('spend', 'total')} AS pct_of_total_spend, shipped AS shipped_lines,
+       {_pct('late', 'shipped')} AS late_pct, {_avg1('d.days', 'd.n')} AS avg_days_to_ship,
+       CAST(gross - spend AS DECIMAL(22,2)) AS leakage, CAST(place AS INTEGER) AS spend_rank
+FROM w JOIN dim_supplier s USING (supplier_key) LEFT JOIN d USING (supplier_key)
+""")
+
+CUSTOMER_ORDER_INTERVALS_SQL = _with("""
+days AS (SELECT DISTINCT customer_key, _order_day AS day FROM fact),
+gaps AS (SELECT *, datediff('day', lag(day) OVER (PARTITION BY customer_key ORDER BY day), day) AS gap FROM days)
+SELECT customer_key, any_value(c.company_name) AS customer, count(*) AS order_dates,
+       CAST(min(gap) AS INTEGER) AS min_gap_days,
+       CAST(list_sort(list(gap) FILTER (gap IS NOT NULL))[(count(gap) + 1) // 2] AS INTEGER) AS median_gap_days,
+       CAST(max(gap) AS INTEGER) AS max_gap_days, CAST(arg_max(gap, day) AS INTEGER) AS last_gap_days
+FROM gaps JOIN dim_customer c USING (customer_key) GROUP BY customer_key HAVING count(*) >= 2
+""")
+
+CUSTOMER_COHORT_RETENTION_SQL = _with(f"""
+active AS (SELECT DISTINCT customer_key, year(_order_day) * 4 + quarter(_order_day) - 1 AS q FROM fact),
+since AS (SELECT customer_key, q, min(q) OVER (PARTITION BY customer_key) AS first_q FROM active),
+sizes AS (SELECT first_q, count(DISTINCT customer_key) AS size FROM since GROUP BY first_q),
+grid AS (SELECT first_q, size, unnest(range(0, (SELECT max(q) FROM active) - first_q + 1)) AS k FROM sizes),
+counted AS (SELECT g.first_q, g.k, g.size, count(s.customer_key) AS n
+            FROM grid g LEFT JOIN since s ON s.first_q = g.first_q AND s.q = g.first_q + g.k GROUP BY ALL)
+SELECT CAST(first_q // 4 AS INTEGER) AS cohort_year, CAST(first_q % 4 + 1 AS INTEGER) AS cohort_quarter,
+       CAST(k AS INTEGER) AS quarter_offset, size AS cohort_size, n AS active_customers,
+       {_pct('n', 'size')} AS retention_pct
+FROM counted
+""")
