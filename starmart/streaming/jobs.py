@@ -1,7 +1,7 @@
 """Streaming jobs over the order, line and stock extracts.
 
 Order headers arrive as versions and lines may arrive before their order, so
-no row is dropped for lateness: each batch merges into the stored state (the
+no row is dropped for lateness: all batches merge into the stored state (the
 current order rows with the entry times seen per order, and the distinct
 lines), and the sink tables are derived from that state with the same plans
 the batch load uses. The final sink content therefore equals a batch load of
@@ -39,7 +39,7 @@ def merge_latest(previous: DataFrame | None, batch: DataFrame, key: str, order_c
     latest = rows.groupBy(F.col(key).alias("_k")).agg(
         F.max(order_col).alias("_at"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("seen")))).alias("_seen"))
-    current = rows.select(*columns).distinct()
+    current = rows.select(*columns).repartition(key, order_col).distinct()
     return (current.join(latest, (F.col(key) == F.col("_k")) & (F.col(order_col) == F.col("_at")))
             .select(*columns, F.col("_seen").alias("seen")))
 
