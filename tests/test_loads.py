@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.operators import keys
+from starmart.operators.latest import latest_rows
 from starmart.plans import approx, fact, jobs, refresh
 from starmart.plans.star import Star, load_stamp
 from starmart.schema import SOURCE_SCHEMAS
@@ -98,3 +99,40 @@ def test_amounts_that_do_not_fit_are_rejected(spark):
     assert sorted((r.source_id, r.reason) for r in rejects.collect()) == [
         (2, "out_of_range:amount"), (3, "out_of_range:amount"), (4, "out_of_range:amount"), (5, "out_of_range:quantity"),
         (6, "out_of_range:discount"), (7, "null:discount"), (8, "null:unit_price")]
+
+
+def shuffles_of(df, column, capsys) -> int:
+    """How many shuffles of the plan carry ``column``."""
+    capsys.readouterr()
+    df.explain("formatted")
+    steps = capsys.readouterr().out.split("\n\n")
+    return sum(") Exchange" in s and f"{column}#" in s.partition("Input")[2].partition("\n")[0] for s in steps)
+
+
+def test_lines_are_shuffled_for_their_order_and_product_only(spark, capsys):
+    day, shown = datetime(2024, 1, 1), spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    orders = spark.createDataFrame([(1, 1, 1, None, day, None, None, None), (2, 7, 1, None, day, None, None, None)],
+        "id long, customer_id long, employee_id long, shipper_id long, order_date timestamp_ntz, "
+        "required_date timestamp_ntz, shipped_date timestamp_ntz, shipping_fee decimal(10,2)")
+    lines = [(1, 1, 1, 3, Decimal(2), 0.0), (1, 1, 1, 3, Decimal(2), 0.0), (2, 2, 1, 3, Decimal(2), 0.0), (3, 9, 1, 3, Decimal(2), 0.0)]
+    details = spark.createDataFrame(lines, "line_id long, order_id long, product_id long, quantity int, "
+                                    "unit_price decimal(10,2), discount double")
+    dims = [spark.createDataFrame([row], schema) for row, schema in (
+        ((1, 1, 1), "product_id long, product_key long, supplier_key long"), (("1", 1), "customer_id string, customer_key long"),
+        ((1, 1), "employee_id long, employee_key long"), ((1, 1), "shipper_id long, shipper_key long"),
+        ((date(2024, 1, 1),), "full_date date"))]
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        checked = fact.checked_lines(details, orders, *dims)
+        assert shuffles_of(checked, "line_id", capsys) == 2
+        assert sorted((r.line_id, r._reasons) for r in checked.collect()) == [
+            (1, []), (2, ["unknown_customer"]), (3, ["unknown_order"])]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", shown)
+
+
+def test_whole_rows_are_shuffled_once_to_find_the_latest(spark, capsys):
+    rows = spark.createDataFrame([(1, 1, "a"), (1, 2, "b"), (1, 2, "b"), (2, 1, None)], "id long, at long, note string")
+    latest = latest_rows(rows, "id", "at", "versions")
+    assert shuffles_of(latest, "note", capsys) == 1
+    assert sorted(map(tuple, latest.collect())) == [(1, 2, "b", 2), (2, 1, None, 1)]
