@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from starmart.operators import keys
 from starmart.operators.latest import latest_rows
+from starmart.operators.lookup import small_lookup
 from starmart.plans import approx, fact, jobs, refresh
 from starmart.plans.star import Star, load_stamp
-from starmart.schema import SOURCE_SCHEMAS
+from starmart.schema import SOURCE_SCHEMAS, STAR_SPECS
 from starmart.sources import star_store as store
 
 
@@ -125,12 +126,47 @@ def test_lines_are_shuffled_for_their_order_and_product_only(spark, capsys):
     try:
         checked = fact.checked_lines(details, orders, *dims)
         assert shuffles_of(checked, "line_id", capsys) == 2
+        # Once looked up, a customer's id is left behind.
+        assert shuffles_of(checked, "customer_id", capsys) == 1
         assert sorted((r.line_id, r._reasons) for r in checked.collect()) == [
             (1, []), (2, ["unknown_customer"]), (3, ["unknown_order"])]
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", shown)
 
 
+def test_orphans_are_counted_per_foreign_key(spark, tmp_path):
+    def stored(name: str, rows: list[dict]) -> str:
+        schema = STAR_SPECS[name].schema
+        spark.createDataFrame([tuple(r.get(c) for c in schema.names) for r in rows], schema).write.parquet(f"{tmp_path}/{name}")
+        return f"{tmp_path}/{name}"
+
+    keys_of = ["product_key", "customer_key", "employee_key", "supplier_key", "shipper_key"]
+    line = dict.fromkeys([*keys_of, "order_date_key"], 1)
+    rows = {n: [{STAR_SPECS[n].key: 1, "supplier_key": 1}] for n in refresh.STAR_NAMES if n != "fact_order_lines"}
+    rows["fact_order_lines"] = [line | {"order_line_key": i} | changed for i, changed in enumerate(
+        [{}, {"product_key": 2}, {"product_key": 2}, {"customer_key": 3}, {"shipper_key": None}, {"shipped_date_key": 5}])]
+    found = refresh.publish_violations(spark, {n: stored(n, r) for n, r in rows.items()})
+    assert sorted(v for v in found if v[0] == "foreign_key") == [
+        ("foreign_key", "fact_order_lines", "customer_key", 1), ("foreign_key", "fact_order_lines", "product_key", 2)]
+
+
+def test_lookups_are_broadcast_up_to_a_number_of_rows(spark, capsys):
+    table, shown = spark.range(5).toDF("k"), spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+
+    def broadcasts(rows) -> bool:
+        capsys.readouterr()
+        spark.range(9).join(small_lookup(table, rows), F.col("id") == F.col("k"), "left").explain()
+        return "BroadcastHashJoin" in capsys.readouterr().out
+
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
+        assert broadcasts(5) and not broadcasts(4)
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        assert not broadcasts(5)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", shown)
+
+
 def test_whole_rows_are_shuffled_once_to_find_the_latest(spark, capsys):
     rows = spark.createDataFrame([(1, 1, "a"), (1, 2, "b"), (1, 2, "b"), (2, 1, None)], "id long, at long, note string")
     latest = latest_rows(rows, "id", "at", "versions")
