@@ -10,6 +10,8 @@ the whole input, whatever the arrival order.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,7 @@ from starmart.plans.orders import ORDER_COLUMNS
 from starmart.plans.refresh import published
 from starmart.plans.star import Star
 from starmart.schema import FACT_ORDER_LINES, SOURCE_SCHEMAS
+from starmart.sources import star_store as store
 from starmart.streaming.merge import latest_sink, run_merge_stream, stream_home, stream_source
 
 STOCK_COLUMNS = ["product_id", "counted_at", "units_in_stock", "units_on_order"]
@@ -95,12 +98,16 @@ def _merge_orders_and_lines(previous: DataFrame | None, batch: DataFrame) -> Dat
     return orders.unionByName(lines)
 
 
-def _fact_from_state(state: DataFrame, star: Star) -> tuple[DataFrame, DataFrame]:
+def _lines_from_state(state: DataFrame, star: Star) -> DataFrame:
+    """Every line of the state, checked against the orders that have arrived."""
     orders = state.where(F.col("kind") == "order").select(*ORDER_COLUMNS)
     lines = state.where(F.col("kind") == "line").select(*LINE_COLUMNS)
     calendar = calendar_of(orders)
-    checked = checked_lines(lines, orders, star.dim_product, star.dim_customer,
-                            star.dim_employee, star.dim_shipper, calendar)
+    return checked_lines(lines, orders, star.dim_product, star.dim_customer,
+                         star.dim_employee, star.dim_shipper, calendar)
+
+
+def _fact_from_lines(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
     loaded, rejects = split_rejects(checked, "order_details", "line_id")
     fact = (fact_rows(loaded).withColumnRenamed("line_id", "order_line_key")
             .select(*FACT_ORDER_LINES.columns))
@@ -114,12 +121,17 @@ def _run_fact_stream(spark: SparkSession, source_dir: str, job: str, derive_from
                       ORDER_COLUMNS)
     lines = _tagged(stream_source(spark, source_dir, "order_details"), "line", LINE_COLUMNS)
     home = _home(spark, job, source_dir)
+    stored: list[str] = []
 
     def derive(state: DataFrame) -> dict[str, DataFrame]:
-        fact, rejects = _fact_from_state(state, star)
+        # Both sinks need the checked lines, which are worked out once.
+        stored.append(store.stage(_lines_from_state(state, star), f"{home}/checked", uuid.uuid4().hex))
+        fact, rejects = _fact_from_lines(store.read_staged(spark, stored[0]))
         return {"result": derive_from_fact(fact, star), "rejects": rejects}
 
     run_merge_stream(headers.unionByName(lines), home, _merge_orders_and_lines, derive)
+    for path in stored:
+        store._Fs(spark, path).remove_made(path)
     return latest_sink(spark, home, "result")
 
 
