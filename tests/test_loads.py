@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starmart.operators import keys
 from starmart.operators.latest import latest_rows
 from starmart.operators.lookup import small_lookup
-from starmart.plans import approx, fact, jobs, refresh
+from starmart.plans import approx, fact, jobs, models, refresh
 from starmart.plans.star import Star, load_stamp
 from starmart.schema import SOURCE_SCHEMAS, STAR_SPECS
 from starmart.sources import star_store as store
@@ -172,3 +172,17 @@ def test_whole_rows_are_shuffled_once_to_find_the_latest(spark, capsys):
     latest = latest_rows(rows, "id", "at", "versions")
     assert shuffles_of(latest, "note", capsys) == 1
     assert sorted(map(tuple, latest.collect())) == [(1, 2, "b", 2), (2, 1, None, 1)]
+
+
+def test_customer_history_counts_orders_and_months_once(spark, capsys):
+    rows = [(1, 10, "5.00", 20230105), (1, 10, "7.00", 20230105), (1, 11, "1.50", 20230120), (1, 12, "2.00", 20211231),
+            (1, 13, "9.00", 20240301), (2, 14, "4.00", 20221231)]
+    lines = spark.createDataFrame([(c, o, Decimal(n), d) for c, o, n, d in rows],
+                                  "customer_key long, order_id long, net_amount decimal(12,2), order_date_key int")
+    history = models._customer_history(Star(*[None] * 6, lines), "2024-01-01")
+    capsys.readouterr()
+    history.explain()
+    assert "Expand" not in capsys.readouterr().out
+    names = ["customer_key", *models.CHURN_FEATURES, "label"]
+    assert sorted(tuple(r) for r in history.select(*names).collect()) == [
+        (1, 346.0, 731.0, 3.0, 2.0, 15.5, 13.5, 15.5 / 3, 2.0, 0.0), (2, 366.0, 366.0, 1.0, 0.0, 4.0, 0.0, 4.0, 1.0, 1.0)]
