@@ -27,7 +27,8 @@ from starmart.sources import star_store as store
 from starmart.streaming.merge import latest_sink, run_merge_stream, stream_home, stream_source
 
 STOCK_COLUMNS = ["product_id", "counted_at", "units_in_stock", "units_on_order"]
-LINE_COLUMNS = [f.name for f in SOURCE_SCHEMAS["order_details"].fields]
+# What the fact needs of a line. Without text, lines are told apart by hashing, not by sorting.
+LINE_COLUMNS = ["line_id", "order_id", "product_id", "quantity", "unit_price", "discount"]
 
 
 def merge_latest(previous: DataFrame | None, batch: DataFrame, key: str, order_col: str,
@@ -74,28 +75,21 @@ def stream_stock_latest(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _tagged(df: DataFrame, kind: str, columns: list[str]) -> DataFrame:
     """Headers and lines share one stream: a kind tag plus both column sets."""
-    all_cols = ORDER_COLUMNS + [c for c in LINE_COLUMNS if c not in ORDER_COLUMNS]
-    types = {**{f.name: f.dataType for f in SOURCE_SCHEMAS["order_headers"].fields},
-             **{f.name: f.dataType for f in SOURCE_SCHEMAS["order_details"].fields}}
+    types = {f.name: f.dataType for t in ("order_details", "order_headers") for f in SOURCE_SCHEMAS[t].fields}
     return df.select(F.lit(kind).alias("kind"), *[
-        (F.col(c) if c in columns else F.lit(None).cast(types[c])).alias(c)
-        if c != "status" else F.col("status").alias("status") for c in all_cols])
+        (F.col(c) if c in columns else F.lit(None).cast(types[c])).alias(c) for c in ORDER_COLUMNS + LINE_COLUMNS])
 
 
 def _merge_orders_and_lines(previous: DataFrame | None, batch: DataFrame) -> DataFrame:
     """State of the fact streams: current order rows and distinct lines, one table."""
-    all_cols = [c for c in batch.columns]
-    prev_orders = prev_lines = None
+    is_order, is_line = F.col("kind") == "order", F.col("kind") == "line"
+    orders = merge_latest(None if previous is None else previous.where(is_order), batch.where(is_order),
+                          "id", "entered_at", ORDER_COLUMNS)
+    lines = batch.where(is_line).select(*LINE_COLUMNS)
     if previous is not None:
-        prev_orders = previous.where(F.col("kind") == "order")
-        prev_lines = previous.where(F.col("kind") == "line").drop("seen")
-    orders = merge_latest(prev_orders, batch.where(F.col("kind") == "order"), "id", "entered_at",
-                          all_cols)
-    lines = batch.where(F.col("kind") == "line").select(*all_cols)
-    if prev_lines is not None:
-        lines = prev_lines.select(*all_cols).unionByName(lines)
-    lines = lines.dropDuplicates(["line_id"]).withColumn("seen", F.lit(None).cast("array<timestamp_ntz>"))
-    return orders.unionByName(lines)
+        lines = previous.where(is_line).select(*LINE_COLUMNS).unionByName(lines)
+    return orders.withColumn("kind", F.lit("order")).unionByName(
+        lines.dropDuplicates(["line_id"]).withColumn("kind", F.lit("line")), allowMissingColumns=True)
 
 
 def _lines_from_state(state: DataFrame, star: Star) -> DataFrame:

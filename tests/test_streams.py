@@ -88,3 +88,8 @@ def test_many_small_files_arrive_in_one_batch(spark, tmp_path, monkeypatch):
     assert load({}) == (12, 1)
     rows, batches = load({"batch_bytes": 1})
     assert rows == 12 and batches > 1
+
+
+def test_a_run_merges_all_its_batches_at_once(arrivals):
+    rows, merges = arrivals([[(1, 1, "a")], [(1, 2, "b")], [(2, 1, "c")]])
+    assert rows == {(1, 2, "b", 2), (2, 1, "c", 1)} and merges == 1
