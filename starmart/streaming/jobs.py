@@ -44,7 +44,8 @@ def merge_latest(previous: DataFrame | None, batch: DataFrame, key: str, order_c
         F.max(order_col).alias("_at"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("seen")))).alias("_seen"))
     current = rows.select(*columns).repartition(key, order_col).distinct()
-    return (current.join(latest, (F.col(key) == F.col("_k")) & (F.col(order_col) == F.col("_at")))
+    # Never broadcast: a key's times are many more than the stored table's size suggests.
+    return (current.join(latest.hint("merge"), (F.col(key) == F.col("_k")) & (F.col(order_col) == F.col("_at")))
             .select(*columns, F.col("_seen").alias("seen")))
 
 

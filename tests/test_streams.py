@@ -93,3 +93,11 @@ def test_many_small_files_arrive_in_one_batch(spark, tmp_path, monkeypatch):
 def test_a_run_merges_all_its_batches_at_once(arrivals):
     rows, merges = arrivals([[(1, 1, "a")], [(1, 2, "b")], [(2, 1, "c")]])
     assert rows == {(1, 2, "b", 2), (2, 1, "c", 1)} and merges == 1
+
+
+def test_times_of_a_key_are_not_broadcast(spark, capsys):
+    rows = spark.createDataFrame([(1, 1, "a"), (1, 2, "b")], SCHEMA)
+    merged = merge_latest(None, rows, "id", "at", ["id", "at", "note"])
+    merged.explain()
+    assert "BroadcastExchange" not in capsys.readouterr().out
+    assert [tuple(r) for r in merged.collect()] == [(1, 2, "b", [1, 2])]
