@@ -98,7 +98,9 @@ def repeated_orders(star: Star, max_days: int = 3) -> DataFrame:
     Orders meet by a fingerprint that the sequence of their lines doesn't change. The order
     before in time is then compared line by line.
     """
-    lines = star.fact_order_lines.groupBy("order_id", "customer_key", "order_date_key", *LINE).agg(
+    # Dealt by order once, lines need no further shuffle to be counted and summed up.
+    lines = star.fact_order_lines.select("order_id", "customer_key", "order_date_key", *LINE, "net_amount").repartition(
+        "order_id").groupBy("order_id", "customer_key", "order_date_key", *LINE).agg(
         F.count("*").alias("times"), F.sum("net_amount").alias("net"))
     prints = [F.sum(F.xxhash64(F.lit(seed), *LINE, "times").cast("decimal(38,0)")).alias(f"print_{seed}") for seed in (1, 2)]
     orders = lines.groupBy("order_id", "customer_key", "order_date_key").agg(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from decimal import Decimal
 
 import pytest
@@ -47,6 +48,14 @@ def test_repeated_lines_tell_orders_apart(spark):
     assert {(r.order_id, r.earlier_order_id, r.days_apart, r.line_count) for r in got} == {(2, 1, 1, 3), (4, 2, 2, 3)}
 
 
+def test_lines_are_dealt_by_order_once(spark, capsys):
+    lines = [(*line(1, 1, 7)[:6], Decimal(1), Decimal(0), Decimal(1))]
+    audits.repeated_orders(star(spark, lines)).explain()
+    plan = capsys.readouterr().out
+    assert re.search(r"hashpartitioning\(order_id#\d+L, \d+\)", plan)
+    assert not re.search(r"hashpartitioning\(order_id#\d+L, customer_key", plan)
+
+
 def test_pairs_of_a_large_order_count(spark):
     lines = [line(o, 1, p) for o in range(20) for p in range(150)] + [line(50, 1, 3), line(50, 1, 4), line(50, 1, 4)]
     got = audits.product_pairs(star(spark, lines)).collect()
