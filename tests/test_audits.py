@@ -7,6 +7,7 @@ from decimal import Decimal
 
 import pytest
 
+from starmart.operators import checks
 from starmart.plans import audit_sql, audits
 from starmart.plans.star import Star
 from tests.conftest import assert_same_rows, data_dir, duck
@@ -56,6 +57,13 @@ def test_lines_are_dealt_by_order_once(spark, capsys):
     assert not re.search(r"hashpartitioning\(order_id#\d+L, customer_key", plan)
 
 
+def test_copies_and_conflicts_of_a_key_are_told_apart_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(checks, "ROWS_PER_PART", 2)
+    rows = spark.createDataFrame([(1, "a"), (1, "a"), (2, "a"), (2, None), (2, None), (3, "c"), (4, None)], "id long, note string")
+    found = checks.duplicate_keys(rows, "notes", "id")
+    assert sorted(tuple(r) for r in found.collect()) == [("notes", 1, 2, 1), ("notes", 2, 3, 2)]
+
+
 def test_pairs_of_a_large_order_count(spark):
     lines = [line(o, 1, p) for o in range(20) for p in range(150)] + [line(50, 1, 3), line(50, 1, 4), line(50, 1, 4)]
     got = audits.product_pairs(star(spark, lines)).collect()
