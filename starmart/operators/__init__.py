@@ -4,9 +4,9 @@ from starmart.operators.keys import assign_keys
 from starmart.operators.latest import latest_rows
 from starmart.operators.merge import insert_missing, upsert_type1, versions_type2
 from starmart.operators.running import with_running
-from starmart.operators.checks import duplicate_keys, null_counts, orphan_count
+from starmart.operators.checks import distinct_count, duplicate_keys, null_counts, orphan_count
 
 __all__ = [
-    "assign_keys", "duplicate_keys", "insert_missing", "latest_rows", "null_counts",
-    "orphan_count", "upsert_type1", "versions_type2", "with_running",
+    "assign_keys", "distinct_count", "duplicate_keys", "insert_missing", "latest_rows",
+    "null_counts", "orphan_count", "upsert_type1", "versions_type2", "with_running",
 ]

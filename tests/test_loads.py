@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.operators import keys
+from starmart.operators.checks import distinct_count, value_groups
 from starmart.operators.latest import latest_rows
 from starmart.operators.lookup import small_lookup
 from starmart.plans import approx, fact, jobs, models, refresh
@@ -150,6 +151,14 @@ def test_orphans_are_counted_per_foreign_key(spark, tmp_path):
         ("foreign_key", "fact_order_lines", "customer_key", 1), ("foreign_key", "fact_order_lines", "product_key", 2)]
 
 
+def test_keys_that_lie_close_are_counted_in_few_groups(spark):
+    some = spark.createDataFrame([(k,) for k in (-65, -64, -1, 0, 0, 63, 64, 64, 2**40, None)], "k long")
+    assert distinct_count(some, "k") == 7
+    assert distinct_count(some.limit(0), "k") == 0
+    assert distinct_count(spark.range(6400), "id") == 6400
+    assert value_groups(spark.range(6400), "id").count() == 100
+
+
 def test_lookups_are_broadcast_up_to_a_number_of_rows(spark, capsys):
     table, shown = spark.range(5).toDF("k"), spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
 
